@@ -44,21 +44,23 @@ def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("file_name").alias("source_file"), "line_no", "landed_at", "line")
 
 
-def readings_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The readings table read as a stream, oldest files first.
+def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """A stored table read as a stream, oldest files first.
 
     A table stored as a single file is streamed from its folder with a file
     name filter, since a file stream watches folders.
     """
-    path = f"{tables_dir.rstrip('/')}/vehicle_readings.parquet"
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     batch = spark.read.parquet(path)
     reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", max_files_per_trigger)
     files = batch.inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/vehicle_readings.parquet"):
-        stream = reader.option("pathGlobFilter", "vehicle_readings.parquet").parquet(tables_dir)
-    else:
-        stream = reader.parquet(path)
-    return stream.select(*V.READING_COLUMNS)
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
+
+
+def readings_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    return table_stream(spark, tables_dir, "vehicle_readings", max_files_per_trigger).select(*V.READING_COLUMNS)
 
 
 def _lake(spark: SparkSession, name: str) -> Lake:
