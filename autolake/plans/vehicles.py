@@ -126,9 +126,15 @@ def derive(df: DataFrame) -> DataFrame:
     return df.withColumns({POWERTRAIN: powertrain(), ZERO_EMISSION: zero_emission(), POWER_CLASS: power_class()})
 
 
+def with_reading_fields(readings: DataFrame) -> DataFrame:
+    """Add reading fields a batch lacks as typed nulls (a batch with no electric car has no electric columns)."""
+    missing = {k: F.lit(None).cast(t) for k, t in READING_FIELDS.items() if k not in readings.columns}
+    return readings.withColumns(missing) if missing else readings
+
+
 def checked_rows(readings: DataFrame, specs: DataFrame) -> DataFrame:
     """The rows the silver gate checks: enriched and derived, not yet filtered."""
-    return derive(enrich(readings, specs))
+    return derive(enrich(with_reading_fields(readings), specs))
 
 
 def silver(readings: DataFrame, specs: DataFrame, rules: list[Rule] | None = None,
