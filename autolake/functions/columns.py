@@ -86,7 +86,8 @@ def json_object(line: str | Column) -> Column:
     wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     second = F.try_variant_get(wrapped, "$[1]", "variant")
-    single_object = F.schema_of_variant(first).startswith("OBJECT") & second.isNull()
+    # The one element is an object exactly when the text starts with a brace.
+    single_object = c.rlike(r"^\s*\{") & first.isNotNull() & second.isNull()
     return F.when(single_object, first)
 
 

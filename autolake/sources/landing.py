@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autolake.functions.columns import is_blank, json_object, typed_field, variant_kind, variant_text
+from autolake.functions.columns import is_blank, json_object, typed_field, variant_kind
 
 SourceName = Callable[[Column], Column]
 
@@ -122,19 +122,24 @@ def number_kinds(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 
     One row per field of ``fields`` (name -> ``bigint`` or ``double``), zeros
     included.  A string is numeric exactly when lenient typing turns it into
-    a number.  JSON null and absent keys are not counted.  All fields are
-    counted in one pass over the lines.
+    a number.  JSON null and absent keys are not counted.  Each line is
+    parsed once and each field's kind computed once, then all fields are
+    counted in one aggregation.
     """
     obj = F.col("_obj")
     objs = lines.select(json_object("line").alias("_obj")).where(obj.isNotNull())
-    aggs, rows = [], []
+    per_field = []
     for i, (name, kind) in enumerate(fields.items()):
-        is_string = variant_kind(obj, name) == "string"
-        typed = typed_field(obj, name, kind)
-        aggs += [F.count_if(variant_kind(obj, name) == "number").alias(f"_num_{i}"),
-                 F.count_if(is_string & typed.isNotNull()).alias(f"_numstr_{i}"),
-                 F.count_if(is_string & typed.isNull() & variant_text(obj, name).isNotNull()).alias(f"_other_{i}")]
+        per_field += [variant_kind(obj, name).alias(f"_k{i}"),
+                      typed_field(obj, name, kind).isNotNull().alias(f"_t{i}")]
+    kinds = objs.select(*per_field)
+    aggs, rows = [], []
+    for i, name in enumerate(fields):
+        k, t = F.col(f"_k{i}"), F.col(f"_t{i}")
+        aggs += [F.count_if(k == "number").alias(f"_num_{i}"),
+                 F.count_if((k == "string") & t).alias(f"_numstr_{i}"),
+                 F.count_if((k == "string") & ~t).alias(f"_other_{i}")]
         rows.append(F.struct(F.lit(name).alias("field"), F.col(f"_num_{i}").alias("n_number"),
                              F.col(f"_numstr_{i}").alias("n_numeric_string"),
                              F.col(f"_other_{i}").alias("n_other")))
-    return objs.agg(*aggs).select(F.inline(F.array(*rows)))
+    return kinds.agg(*aggs).select(F.inline(F.array(*rows)))
