@@ -1,6 +1,6 @@
 """The vehicle pipeline: records of consumption, emissions and performance.
 
-Column names, labels, rule names and table names are the data contract
+Column names, labels, rule names and table names are the interface
 shared with the producer and with report readers, so they keep the
 producer's Italian names.
 """
