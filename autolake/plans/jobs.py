@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from autolake.operators import enrich as E
+from autolake.operators.layout import spread
 from autolake.operators.quality import count_columns, keep_valid, metrics_rows, rule_metrics, rules_from_table
 from autolake.operators.summary import order_report, row_count, sorted_listing, summarize
 from autolake.plans import audits as A
@@ -39,9 +40,9 @@ def specs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landing folder as lines, named as a file scan names them."""
-    return table(spark, tables_dir, "landing_lines").select(
-        F.col("file_name").alias("source_file"), "line_no", "landed_at", "line")
+    """The landing folder as lines, named as a file scan names them, spread for parsing."""
+    return spread(table(spark, tables_dir, "landing_lines").select(
+        F.col("file_name").alias("source_file"), "line_no", "landed_at", "line"))
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:

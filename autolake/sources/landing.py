@@ -105,7 +105,9 @@ def field_profile(lines: DataFrame) -> DataFrame:
     n_null; other kinds (objects, arrays, booleans) count only in n_lines.
     Keys are exploded per object and counted with a partial aggregation.
     """
-    objs = lines.select(json_object("line").alias("_obj")).where(F.col("_obj").isNotNull())
+    # No filter on the parsed object: pushed below the projection it would
+    # parse every line twice.  A null object simply explodes to no rows.
+    objs = lines.select(json_object("line").alias("_obj"))
     kinds = objs.sparkSession.sql(
         "SELECT e.key AS field, schema_of_variant(e.value) AS kind "
         "FROM {objs} o, LATERAL variant_explode(o._obj) e", objs=objs)
@@ -127,7 +129,9 @@ def number_kinds(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     counted in one aggregation.
     """
     obj = F.col("_obj")
-    objs = lines.select(json_object("line").alias("_obj")).where(obj.isNotNull())
+    # Lines that are not one object give a null object, whose fields are
+    # absent and so counted nowhere; filtering them first would parse twice.
+    objs = lines.select(json_object("line").alias("_obj"))
     per_field = []
     for i, (name, kind) in enumerate(fields.items()):
         per_field += [variant_kind(obj, name).alias(f"_k{i}"),
