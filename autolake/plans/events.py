@@ -13,12 +13,15 @@ from autolake.operators.enrich import MATCHED, lookup_on
 from autolake.operators.quality import Rule, keep_valid, rule_metrics
 from autolake.plans.jobs import table, table_stream
 from autolake.session import new_run_folder
+from autolake.sources.lake import Lake
 from autolake.streaming.stage import MicroBatchStage
 
 EVENT_COLUMNS = ["event_id", "ts", "user_id", "event_type", "value", "props"]
 CUSTOMER_COLUMNS = ["c_mktsegment", "c_nationkey"]
 # Drop rules of the event silver stage (name, predicate).
 EVENT_RULES = [Rule("user_valido", "user_id IS NOT NULL"), Rule("tipo valido", "event_type IS NOT NULL")]
+SILVER_EVENTS = "silver_eventi"
+DESCRIPTIONS = {SILVER_EVENTS: "Events with a known user and type, enriched with the customer's segment and nation"}
 
 
 def check_events(events: DataFrame, customers: DataFrame, matched_flag: bool = False) -> DataFrame:
@@ -39,9 +42,11 @@ def event_customer_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame
     def check(batch: DataFrame) -> DataFrame:
         return check_events(batch, spark.read.parquet(customer_path))
 
-    stage = MicroBatchStage(spark, f"{root}/silver_events", check, EVENT_RULES, "ingested_at")
+    lake = Lake(spark, f"{root}/lake", database=root.rsplit("/", 1)[-1].replace("-", "_"))
+    stage = MicroBatchStage(spark, f"{root}/silver_events", check, EVENT_RULES, "ingested_at", lake=lake,
+                            descriptions=DESCRIPTIONS, table_name=SILVER_EVENTS)
     stage.drain(table_stream(spark, tables_dir, "events"), f"{root}/checkpoint")
-    return stage.rows()
+    return lake.read(SILVER_EVENTS)
 
 
 def event_type_report(spark: SparkSession, tables_dir: str) -> DataFrame:

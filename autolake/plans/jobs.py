@@ -285,28 +285,32 @@ def _vehicle_stage(spark: SparkSession, tables_dir: str, root: str, lake: Lake |
 
     return MicroBatchStage(spark, root, check, V.SILVER_RULES, V.STAMP,
                            summaries=V.GOLD_REPORTS if summaries else None, lake=lake,
-                           descriptions=V.DESCRIPTIONS, crash_after_batch=crash_after_batch)
+                           descriptions=V.DESCRIPTIONS, crash_after_batch=crash_after_batch,
+                           table_name=V.SILVER if lake is not None else None)
 
 
 def silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver maintained from the readings stream; returns the described silver view."""
     root = new_run_folder(spark, "silver_stream")
-    stage = _vehicle_stage(spark, tables_dir, f"{root}/silver")
+    lake = Lake(spark, f"{root}/lake", database=root.rsplit("/", 1)[-1].replace("-", "_"))
+    stage = _vehicle_stage(spark, tables_dir, f"{root}/silver", lake=lake)
     stage.drain(readings_stream(spark, tables_dir), f"{root}/checkpoint")
-    return stage.rows()
+    return lake.read(V.SILVER)
 
 
 def crash_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver after a crash between writing a batch and recording it, then a restart."""
     from pyspark.errors import StreamingQueryException
     root = new_run_folder(spark, "crash_replay")
-    stage = _vehicle_stage(spark, tables_dir, f"{root}/silver", crash_after_batch=0)
+    lake = Lake(spark, f"{root}/lake", database=root.rsplit("/", 1)[-1].replace("-", "_"))
+    stage = _vehicle_stage(spark, tables_dir, f"{root}/silver", lake=lake, crash_after_batch=0)
     try:
         stage.drain(readings_stream(spark, tables_dir), f"{root}/checkpoint")
     except StreamingQueryException:
         pass
-    restarted = _vehicle_stage(spark, tables_dir, f"{root}/silver")
+    restarted = _vehicle_stage(spark, tables_dir, f"{root}/silver", lake=lake)
     restarted.drain(readings_stream(spark, tables_dir), f"{root}/checkpoint")
-    return restarted.rows()
+    return lake.read(V.SILVER)
 
 
 def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,19 +101,20 @@ class Lake:
         else:
             self.spark.catalog.createTable(q, path=path, source="parquet", description=description)
 
-    def register_folder(self, name: str, path: str, description: str, schema: str | None = None) -> None:
+    def register_folder(self, name: str, path: str, description: str, schema=None) -> None:
         """Register a folder written elsewhere (a stream sink) under ``name``.
 
-        With ``schema`` the catalog entry is recreated so a widened schema
-        becomes visible; dropping an external table's entry keeps its files.
+        With ``schema`` (DDL text or a ``StructType``) the catalog entry is
+        recreated so a widened schema becomes visible; dropping an external
+        table's entry keeps its files.
         """
         q = self.qualified(name)
         if schema is None:
             self._register(name, path, description)
             return
         self.spark.sql(f"DROP TABLE IF EXISTS {q}")
-        self.spark.catalog.createTable(q, path=path, source="parquet", description=description,
-                                       schema=self.spark.createDataFrame([], schema).schema)
+        struct = self.spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
+        self.spark.catalog.createTable(q, path=path, source="parquet", description=description, schema=struct)
 
     # ------------------------------------------------------------------ read
     def read(self, name: str) -> DataFrame:

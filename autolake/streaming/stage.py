@@ -41,7 +41,8 @@ class MicroBatchStage:
     def __init__(self, spark: SparkSession, root: str, check: Callable[[DataFrame], DataFrame],
                  rules: Sequence[Rule], stamp_col: str | None = "ingested_at",
                  summaries: Mapping[str, Summary] | None = None, lake: Lake | None = None,
-                 descriptions: Mapping[str, str] | None = None, crash_after_batch: int | None = None):
+                 descriptions: Mapping[str, str] | None = None, crash_after_batch: int | None = None,
+                 table_name: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.check = check
@@ -51,6 +52,7 @@ class MicroBatchStage:
         self.lake = lake
         self.descriptions = dict(descriptions or {})
         self.crash_after_batch = crash_after_batch
+        self.table_name = table_name
         self._crashed = False
 
     # ------------------------------------------------------------ locations
@@ -68,6 +70,11 @@ class MicroBatchStage:
     # ------------------------------------------------------------- one batch
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.is_committed(batch_id):
+            # Written before a failure: only the catalog and gold may lag behind.
+            if self.lake is not None and self.table_name:
+                attempt = (self.spark.read.schema(COMMIT_SCHEMA).parquet(self._dir("commits", batch_id))
+                           .orderBy("committed_at").first()["attempt"])
+                self._register(self.spark.read.parquet(self._dir("rows", batch_id, attempt)).schema)
             self._publish_gold()
             return
         attempt = "a" + uuid.uuid4().hex
@@ -91,6 +98,7 @@ class MicroBatchStage:
         if self.crash_after_batch == batch_id and not self._crashed:
             self._crashed = True
             raise SimulatedCrash(f"stopped after writing batch {batch_id}")
+        self._register(passed.schema)
         self._publish_gold()
 
     # ------------------------------------------------------------- readers
@@ -131,6 +139,43 @@ class MicroBatchStage:
     def gold(self, name: str) -> DataFrame:
         return finish_partials(self._committed(f"partials/{name}"), self.summaries[name])
 
+    def _register(self, batch_schema) -> None:
+        """Keep a described catalog view of the committed rows (and per-batch metrics) current.
+
+        Two tables with explicit schemas sit over the row and commit folders
+        (their batch and attempt folders become columns); the view keeps the
+        first committed attempt of each batch.  A batch bringing new columns
+        widens the row table's schema.
+        """
+        if self.lake is None or not self.table_name:
+            return
+        from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+        lake, name = self.lake, self.table_name
+        parts, commits = f"{name}_parts", f"{name}_commits"
+        cols = list(batch_schema.fields)
+        if lake.exists(parts):
+            known = lake.read(parts).schema
+            names = set(known.fieldNames())
+            new = [f for f in cols if f.name not in names]
+            if not new:
+                self.spark.sql(f"REFRESH TABLE {lake.qualified(parts)}")
+                self.spark.sql(f"REFRESH TABLE {lake.qualified(commits)}")
+                return
+            cols = [f for f in known.fields if f.name not in ("batch_id", "attempt")] + new
+        part_cols = [StructField("batch_id", IntegerType()), StructField("attempt", StringType())]
+        lake.register_folder(parts, f"{self.root}/rows", f"Row parts of {name} by batch and attempt",
+                             schema=StructType(cols + part_cols))
+        if not lake.exists(commits):
+            lake.register_folder(commits, f"{self.root}/commits", f"Commit records of {name}",
+                                 schema=COMMIT_SCHEMA + ", batch_id int")
+        data = ", ".join(f"p.`{f.name}`" for f in cols)
+        committed = (f"SELECT batch_id, min_by(attempt, committed_at) AS attempt "
+                     f"FROM {lake.qualified(commits)} GROUP BY batch_id")
+        description = self.descriptions.get(name, name).replace("'", "\\'")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {lake.qualified(name)} COMMENT '{description}' AS "
+                       f"SELECT {data} FROM {lake.qualified(parts)} p LEFT SEMI JOIN ({committed}) c "
+                       f"ON p.batch_id = c.batch_id AND p.attempt = c.attempt")
+
     def _publish_gold(self) -> None:
         if not self.summaries or self.lake is None:
             return

@@ -72,7 +72,8 @@ def test_run_total_sums_every_batch(spark, paths):
 def _stage(spark, root, specs, crash=None, lake=None):
     return MicroBatchStage(spark, root, lambda b: V.checked_rows(b, specs), V.SILVER_RULES, V.STAMP,
                            summaries=V.GOLD_REPORTS if lake else None, lake=lake,
-                           descriptions=V.DESCRIPTIONS, crash_after_batch=crash)
+                           descriptions=V.DESCRIPTIONS, crash_after_batch=crash,
+                           table_name=V.SILVER if lake else None)
 
 
 def _readings_folder(spark, scratch, n_files=3):
@@ -119,3 +120,5 @@ def test_stage_gold_equals_batch_report(spark, scratch):
     stage.drain(spark.readStream.schema(base.schema).option("maxFilesPerTrigger", 1).parquet(folder), f"{scratch}/ck")
     batch = summarize(V.silver(V.with_reading_fields(base), specs), V.BY_BRAND).collect()
     assert [tuple(r) for r in lake.read(V.GOLD_BRAND).collect()] == [tuple(r) for r in batch]
+    assert lake.read(V.SILVER).count() == stage.rows().count() == 22
+    assert lake.description(V.SILVER) == V.DESCRIPTIONS[V.SILVER]
