@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from autolake.functions.columns import ascii_lower
+from autolake.functions.columns import ascii_lower, is_blank, json_object
 from autolake.operators.enrich import MATCHED
+from autolake.operators.quality import Rule, rule_metrics
 from autolake.plans import vehicles as V
 
 
@@ -130,3 +131,34 @@ def stamp_check(silver_rows: DataFrame, started_us: int, ended_us: int) -> DataF
         F.coalesce(F.min(us) >= F.lit(started_us), F.lit(True)).alias("_lo"),
         F.coalesce(F.max(us) <= F.lit(ended_us), F.lit(True)).alias("_hi"),
     ).select("n_rows", "n_stamped", (F.col("_lo") & F.col("_hi")).alias("stamps_in_run"))
+
+
+# Plausibility checks on readings (name, SQL predicate that a plausible reading satisfies).
+# A check whose inputs are null passes: missing values are the quality gate's business.
+PLAUSIBILITY_RULES = [
+    Rule("velocita_plausibile", "velocita_max_kmh IS NULL OR velocita_max_kmh < 400"),
+    Rule("elettrico_senza_carburante",
+         "NOT (consumo_elettrico_kwh100km IS NOT NULL AND autonomia_elettrica_km IS NOT NULL "
+         "AND consumo_misto_wltp_l100km = 0)"),
+    Rule("plugin_con_autonomia",
+         "NOT (motorizzazione LIKE '%Plug-in%' AND autonomia_elettrica_km IS NULL)"),
+    Rule("co2_zero_solo_elettrico",
+         "NOT (emissioni_co2_gkm = 0 AND consumo_misto_wltp_l100km > 0)"),
+]
+
+
+def plausibility(readings: DataFrame) -> DataFrame:
+    """Per plausibility check: readings checked, flagged, and the flagged share (one pass)."""
+    return (rule_metrics(readings, PLAUSIBILITY_RULES)
+            .select("rule_name", "n_checked", F.col("n_failed").alias("n_flagged"),
+                    (F.col("n_failed") / F.col("n_checked")).alias("share_flagged")))
+
+
+def landing_file_profile(lines: DataFrame) -> DataFrame:
+    """Per landing file: lines, blank lines, malformed lines, records and landing time."""
+    blank = is_blank("line")
+    bad = ~blank & json_object("line").isNull()
+    return (lines.groupBy(F.col("file_name"))
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(blank).alias("n_blank"),
+                 F.count_if(bad).alias("n_malformed"), F.count_if(~blank & ~bad).alias("n_records"),
+                 F.max("landed_at").alias("landed_at")))

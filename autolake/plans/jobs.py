@@ -230,7 +230,15 @@ def quality_failures_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.quality_failures_by_file(readings(spark, tables_dir))
 
 
+def plausibility_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.plausibility(readings(spark, tables_dir))
+
+
 # ------------------------------------------------------ landing lines
+def landing_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.landing_file_profile(spread(table(spark, tables_dir, "landing_lines")))
+
+
 def late_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.late_files(table(spark, tables_dir, "landing_lines"))
 

@@ -234,3 +234,30 @@ SELECT 'user_valido' AS rule_name, n_checked, f_user AS n_failed, n_passed, n_ch
 FROM totals
 UNION ALL
 SELECT 'tipo valido', n_checked, f_type, n_passed, n_checked - n_passed FROM totals"""
+
+PLAUSIBILITY_AUDIT = """
+WITH f AS (
+  SELECT COUNT(*) AS n,
+         COUNT(*) FILTER (WHERE NOT COALESCE(velocita_max_kmh IS NULL OR velocita_max_kmh < 400, false)) AS a,
+         COUNT(*) FILTER (WHERE NOT COALESCE(NOT (consumo_elettrico_kwh100km IS NOT NULL
+             AND autonomia_elettrica_km IS NOT NULL AND consumo_misto_wltp_l100km = 0), false)) AS b,
+         COUNT(*) FILTER (WHERE NOT COALESCE(NOT (motorizzazione LIKE '%Plug-in%'
+             AND autonomia_elettrica_km IS NULL), false)) AS c,
+         COUNT(*) FILTER (WHERE NOT COALESCE(NOT (emissioni_co2_gkm = 0 AND consumo_misto_wltp_l100km > 0), false)) AS d
+  FROM vehicle_readings
+)
+SELECT 'velocita_plausibile' AS rule_name, n AS n_checked, a AS n_flagged, a / n AS share_flagged FROM f
+UNION ALL SELECT 'elettrico_senza_carburante', n, b, b / n FROM f
+UNION ALL SELECT 'plugin_con_autonomia', n, c, c / n FROM f
+UNION ALL SELECT 'co2_zero_solo_elettrico', n, d, d / n FROM f"""
+
+LANDING_FILE_PROFILE = """
+WITH l AS (
+  SELECT file_name, landed_at, trim(line, ' \t\r\n') = '' AS blank,
+         CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS obj
+  FROM landing_lines
+)
+SELECT file_name, COUNT(*) AS n_lines, COUNT(*) FILTER (WHERE blank) AS n_blank,
+       COUNT(*) FILTER (WHERE NOT blank AND NOT obj) AS n_malformed,
+       COUNT(*) FILTER (WHERE NOT blank AND obj) AS n_records, MAX(landed_at) AS landed_at
+FROM l GROUP BY file_name"""

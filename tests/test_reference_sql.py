@@ -36,6 +36,8 @@ CASES = {
     "event_type_report": (EV.event_type_report, S.EVENT_TYPE_REPORT, True),
     "event_quality_metrics": (EV.event_quality_metrics, S.EVENT_QUALITY_METRICS, False),
     "silver_vehicles": (J.silver_vehicles, S.SILVER_VEHICLES, False),
+    "plausibility_audit": (J.plausibility_audit, S.PLAUSIBILITY_AUDIT, False),
+    "landing_file_profile": (J.landing_file_profile, S.LANDING_FILE_PROFILE, False),
 }
 
 
