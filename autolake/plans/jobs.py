@@ -110,7 +110,7 @@ def _silver_rows(spark: SparkSession, tables_dir: str, matched_flag: bool = Fals
 def build_silver(spark: SparkSession, tables_dir: str, lake: Lake) -> dict:
     """Write silver and its rule metrics in one pass over the joined rows."""
     obs = Observation("silver_gate")
-    checked = V.checked_rows(readings(spark, tables_dir), specs(spark, tables_dir)).observe(
+    checked = V.checked_rows(spread(readings(spark, tables_dir)), specs(spark, tables_dir)).observe(
         obs, *count_columns(V.SILVER_RULES))
     rows = keep_valid(checked, V.SILVER_RULES).withColumn(V.STAMP, F.current_timestamp())
     lake.replace(rows, V.SILVER, V.DESCRIPTIONS[V.SILVER])

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from autolake.functions.columns import is_blank, json_object, typed_field, variant_kind
 
+# Maps a file's path column to the name recorded as source_file.
 SourceName = Callable[[Column], Column]
 
-LINE_COLUMNS = ["source_file", "line_no", "landed_at", "line"]
-
 
 def _file_columns(files: DataFrame, source_name: SourceName | None) -> DataFrame:
     path = F.col("_metadata.file_path")

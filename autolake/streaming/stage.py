@@ -12,8 +12,11 @@ keep only committed attempts, so
 * nothing is ever deleted or overwritten.
 
 With ``summaries`` the stage also appends mergeable partial aggregates of
-each batch and republishes the finished gold tables after every batch, at
-a cost that grows with the number of groups and batches, not with silver.
+each batch and republishes the finished gold tables after every batch.
+Every ``compact_every`` batches the partials so far are summed into one
+part, so a refresh reads one compacted part plus at most ``compact_every``
+batch parts: its cost grows with the number of groups, not with silver or
+with the age of the stream.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from autolake.operators.summary import Summary, finish_partials, partial_sums
 from autolake.sources.lake import Lake
 
 COMMIT_SCHEMA = "attempt string, committed_at timestamp, n_checked bigint, n_passed bigint"
+COMPACTION_SCHEMA = "upto int, path string, committed_at timestamp"
 
 
 class SimulatedCrash(RuntimeError):
@@ -42,7 +46,7 @@ class MicroBatchStage:
                  rules: Sequence[Rule], stamp_col: str | None = "ingested_at",
                  summaries: Mapping[str, Summary] | None = None, lake: Lake | None = None,
                  descriptions: Mapping[str, str] | None = None, crash_after_batch: int | None = None,
-                 table_name: str | None = None):
+                 table_name: str | None = None, compact_every: int = 100):
         self.spark = spark
         self.root = root.rstrip("/")
         self.check = check
@@ -53,6 +57,7 @@ class MicroBatchStage:
         self.descriptions = dict(descriptions or {})
         self.crash_after_batch = crash_after_batch
         self.table_name = table_name
+        self.compact_every = compact_every
         self._crashed = False
 
     # ------------------------------------------------------------ locations
@@ -99,6 +104,9 @@ class MicroBatchStage:
             self._crashed = True
             raise SimulatedCrash(f"stopped after writing batch {batch_id}")
         self._register(passed.schema)
+        if self.summaries and (batch_id + 1) % self.compact_every == 0:
+            for name in self.summaries:
+                self._compact(name, batch_id)
         self._publish_gold()
 
     # ------------------------------------------------------------- readers
@@ -110,13 +118,10 @@ class MicroBatchStage:
             return self.spark.createDataFrame([], "batch_id int, attempt string")
         return log.groupBy("batch_id").agg(F.min_by("attempt", "committed_at").alias("attempt"))
 
-    def _committed(self, kind: str, empty_schema: str | None = None) -> DataFrame:
-        try:
-            data = self.spark.read.option("mergeSchema", "true").parquet(f"{self.root}/{kind}")
-        except AnalysisException:
-            if empty_schema is None:
-                raise
-            return self.spark.createDataFrame([], empty_schema)
+    def _committed(self, kind: str, after_batch: int | None = None) -> DataFrame:
+        data = self.spark.read.option("mergeSchema", "true").parquet(f"{self.root}/{kind}")
+        if after_batch is not None:
+            data = data.where(F.col("batch_id") > after_batch)
         keep = [c for c in data.columns if c not in ("batch_id", "attempt")]
         return data.join(self.commits(), ["batch_id", "attempt"], "left_semi").select(*keep)
 
@@ -136,8 +141,34 @@ class MicroBatchStage:
         return (data.groupBy("rule_name")
                 .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("n_checked", "n_failed", "n_passed", "n_dropped")]))
 
+    def _latest_compaction(self, name: str):
+        try:
+            marks = self.spark.read.schema(COMPACTION_SCHEMA).parquet(f"{self.root}/compactions/{name}")
+        except AnalysisException:
+            return None
+        return marks.orderBy(F.col("upto").desc(), "committed_at").first()
+
+    def _partials(self, name: str) -> DataFrame:
+        """Partial sums covering every committed batch: the newest compaction plus later batches."""
+        mark = self._latest_compaction(name)
+        if mark is None:
+            return self._committed(f"partials/{name}")
+        newer = self._committed(f"partials/{name}", after_batch=mark["upto"])
+        return self.spark.read.parquet(mark["path"]).unionByName(newer)
+
+    def _compact(self, name: str, batch_id: int) -> None:
+        """Sum the partials of batches up to ``batch_id`` into one part; a marker written last publishes it."""
+        spec = self.summaries[name]
+        parts = self._partials(name)
+        sums = [F.sum(c).alias(c) for c in parts.columns if c not in spec.by]
+        path = f"{self.root}/partials_compacted/{name}/upto={batch_id}/attempt=a{uuid.uuid4().hex}"
+        parts.groupBy(*spec.by).agg(*sums).write.parquet(path)
+        (self.spark.createDataFrame([(batch_id, path, None)], COMPACTION_SCHEMA)
+         .withColumn("committed_at", F.current_timestamp())
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/compactions/{name}"))
+
     def gold(self, name: str) -> DataFrame:
-        return finish_partials(self._committed(f"partials/{name}"), self.summaries[name])
+        return finish_partials(self._partials(name), self.summaries[name])
 
     def _register(self, batch_schema) -> None:
         """Keep a described catalog view of the committed rows (and per-batch metrics) current.

@@ -69,11 +69,11 @@ def test_run_total_sums_every_batch(spark, paths):
     assert (run.n_rows, run.n_batches) == (6, 3)
 
 
-def _stage(spark, root, specs, crash=None, lake=None):
+def _stage(spark, root, specs, crash=None, lake=None, compact_every=100):
     return MicroBatchStage(spark, root, lambda b: V.checked_rows(b, specs), V.SILVER_RULES, V.STAMP,
                            summaries=V.GOLD_REPORTS if lake else None, lake=lake,
                            descriptions=V.DESCRIPTIONS, crash_after_batch=crash,
-                           table_name=V.SILVER if lake else None)
+                           table_name=V.SILVER if lake else None, compact_every=compact_every)
 
 
 def _readings_folder(spark, scratch, n_files=3):
@@ -116,9 +116,10 @@ def test_stage_gold_equals_batch_report(spark, scratch):
     folder, base = _readings_folder(spark, scratch)
     specs = _specs(spark)
     lake = Lake(spark, f"{scratch}/lake", database="stream_gold_test")
-    stage = _stage(spark, f"{scratch}/silver", specs, lake=lake)
+    stage = _stage(spark, f"{scratch}/silver", specs, lake=lake, compact_every=2)
     stage.drain(spark.readStream.schema(base.schema).option("maxFilesPerTrigger", 1).parquet(folder), f"{scratch}/ck")
     batch = summarize(V.silver(V.with_reading_fields(base), specs), V.BY_BRAND).collect()
     assert [tuple(r) for r in lake.read(V.GOLD_BRAND).collect()] == [tuple(r) for r in batch]
     assert lake.read(V.SILVER).count() == stage.rows().count() == 22
+    assert stage._latest_compaction(V.GOLD_BRAND)["upto"] == 1
     assert lake.description(V.SILVER) == V.DESCRIPTIONS[V.SILVER]
