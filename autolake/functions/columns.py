@@ -111,6 +111,25 @@ def variant_kind(obj: Column, field: str) -> Column:
             .otherwise(F.lit("other")))
 
 
+def round_half_up(value: Column, places: int) -> Column:
+    """Round half away from zero on the decimal value, returned as a double.
+
+    A mean such as (7.3 + 8.0) / 2 is 7.6499999999999995 as a double; fixing
+    it to six decimals first gives 7.65, which rounds to 7.7 as on paper.
+    """
+    return F.round(value.cast("decimal(28,6)"), places).cast("double")
+
+
+def rounded_mean(col: str | Column, places: int) -> Column:
+    """Mean of the non-null values (null if none), rounded half away from zero."""
+    return round_half_up(F.avg(col), places)
+
+
+def rounded_mean_sql(col: str, places: int) -> str:
+    """:func:`rounded_mean` as SQL text."""
+    return f"CAST(ROUND(CAST(AVG({col}) AS DECIMAL(28,6)), {places}) AS DOUBLE)"
+
+
 def lenient_double(text: Column) -> Column:
     """A number written as a JSON number or as a decimal string; anything else is null."""
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from autolake.functions.columns import round_half_up, rounded_mean
+
 
 @dataclass(frozen=True)
 class Mean:
@@ -45,7 +47,7 @@ def summarize(df: DataFrame, spec: Summary, sort: bool = True) -> DataFrame:
     group key costs one row per task, not one task for all its rows.
     """
     aggs = [F.count(F.lit(1)).alias(spec.count_name)]
-    aggs += [F.round(F.avg(m.source), m.places).alias(m.output) for m in spec.means]
+    aggs += [rounded_mean(m.source, m.places).alias(m.output) for m in spec.means]
     out = df.groupBy(*spec.by).agg(*aggs)
     if sort:
         out = out.orderBy(*[_sort_key(c, d) for c, d in spec.order], *[F.col(k).asc_nulls_first() for k in spec.by])
@@ -68,7 +70,7 @@ def finish_partials(partials: DataFrame, spec: Summary, sort: bool = True) -> Da
     """Combine partial aggregates into the finished, rounded, sorted summary."""
     aggs = [F.sum("_rows").alias(spec.count_name)]
     for i, m in enumerate(spec.means):
-        aggs.append(F.round(F.sum(f"_sum_{i}") / F.sum(f"_cnt_{i}"), m.places).alias(m.output))
+        aggs.append(round_half_up(F.sum(f"_sum_{i}") / F.sum(f"_cnt_{i}"), m.places).alias(m.output))
     out = partials.groupBy(*spec.by).agg(*aggs)
     if sort:
         out = out.orderBy(*[_sort_key(c, d) for c, d in spec.order], *[F.col(k).asc_nulls_first() for k in spec.by])

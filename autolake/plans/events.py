@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from autolake.functions.columns import rounded_mean
 from autolake.operators.enrich import MATCHED, lookup_on
 from autolake.operators.quality import Rule, keep_valid, rule_metrics
 from autolake.plans.jobs import table, table_stream
@@ -52,7 +53,7 @@ def event_customer_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame
 def event_type_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = silver_events(table(spark, tables_dir, "events"), table(spark, tables_dir, "customer"), matched_flag=True)
     return (rows.groupBy("event_type")
-            .agg(F.count(F.lit(1)).alias("n_events"), F.round(F.avg("value"), 2).alias("media_value"),
+            .agg(F.count(F.lit(1)).alias("n_events"), rounded_mean("value", 2).alias("media_value"),
                  F.count_if(~F.col(MATCHED)).alias("n_unmatched"))
             .orderBy(F.col("media_value").asc_nulls_first(), F.col("event_type").asc_nulls_first()))
 

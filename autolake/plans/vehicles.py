@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from autolake.functions.columns import band, case_sql, classify, equals_flag
+from autolake.functions.columns import band, case_sql, classify, equals_flag, rounded_mean_sql
 from autolake.operators.enrich import lookup
 from autolake.operators.quality import Rule, keep_valid
 from autolake.operators.summary import Mean, Summary
@@ -150,9 +150,9 @@ def emissions_sql(table_path: str) -> str:
     return f"""
 SELECT {powertrain_sql()} AS tipo_alimentazione,
        COUNT(*) AS n_veicoli,
-       ROUND(AVG(emissioni_co2_gkm), 1) AS media_co2_gkm,
-       ROUND(AVG(accelerazione_0_100_s), 2) AS media_0_100_s,
-       ROUND(AVG(autonomia_km), 0) AS media_autonomia_km
+       {rounded_mean_sql("emissioni_co2_gkm", 1)} AS media_co2_gkm,
+       {rounded_mean_sql("accelerazione_0_100_s", 2)} AS media_0_100_s,
+       {rounded_mean_sql("autonomia_km", 0)} AS media_autonomia_km
 FROM parquet.`{quoted}`
 GROUP BY 1
 ORDER BY media_co2_gkm ASC NULLS FIRST, tipo_alimentazione
