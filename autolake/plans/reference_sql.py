@@ -2,7 +2,9 @@
 
 Each constant states what one query returns, as plain SQL over views named
 after the tables (vehicle_readings, vehicle_specs, spec_updates,
-landing_lines, events, customer, quality_rules).  The tests run these in
+landing_lines, events, customer, quality_rules).  Means are fixed to six
+decimals before rounding half away from zero, so the result is the rounded
+decimal mean whatever order an engine adds the doubles in.  The tests run these in
 DuckDB and compare them with the Spark jobs.
 """
 
@@ -61,14 +63,14 @@ SELECT {by}, COUNT(*) AS n_veicoli, {means}
 FROM silver GROUP BY {by} ORDER BY {order}"""
 
 
-_PERF = ("ROUND(AVG(potenza_cv), 1) AS potenza_media_cv, ROUND(AVG(accelerazione_0_100_s), 1) AS media_0_100_s, "
-         "ROUND(AVG(velocita_max_kmh), 1) AS media_velocita_max, ROUND(AVG(prezzo_base_eur), 0) AS media_prezzo_eur")
+_PERF = ("CAST(ROUND(CAST(AVG(potenza_cv) AS DECIMAL(28,6)), 1) AS DOUBLE) AS potenza_media_cv, CAST(ROUND(CAST(AVG(accelerazione_0_100_s) AS DECIMAL(28,6)), 1) AS DOUBLE) AS media_0_100_s, "
+         "CAST(ROUND(CAST(AVG(velocita_max_kmh) AS DECIMAL(28,6)), 1) AS DOUBLE) AS media_velocita_max, CAST(ROUND(CAST(AVG(prezzo_base_eur) AS DECIMAL(28,6)), 0) AS DOUBLE) AS media_prezzo_eur")
 
 REPORT_BY_POWERTRAIN = _report(
     "tipo_di_alimentazione",
-    "ROUND(AVG(potenza_cv), 1) AS potenza_media_cv, ROUND(AVG(accelerazione_0_100_s), 1) AS media_0_100_s, "
-    "ROUND(AVG(prezzo_base_eur), 0) AS media_prezzo_eur, ROUND(AVG(consumo_misto_wltp_l100km), 1) AS media_consumo_misto, "
-    "ROUND(AVG(consumo_elettrico_kwh100km), 1) AS media_consumo_elettrico, ROUND(AVG(emissioni_co2_gkm), 1) AS media_co2_gkm",
+    "CAST(ROUND(CAST(AVG(potenza_cv) AS DECIMAL(28,6)), 1) AS DOUBLE) AS potenza_media_cv, CAST(ROUND(CAST(AVG(accelerazione_0_100_s) AS DECIMAL(28,6)), 1) AS DOUBLE) AS media_0_100_s, "
+    "CAST(ROUND(CAST(AVG(prezzo_base_eur) AS DECIMAL(28,6)), 0) AS DOUBLE) AS media_prezzo_eur, CAST(ROUND(CAST(AVG(consumo_misto_wltp_l100km) AS DECIMAL(28,6)), 1) AS DOUBLE) AS media_consumo_misto, "
+    "CAST(ROUND(CAST(AVG(consumo_elettrico_kwh100km) AS DECIMAL(28,6)), 1) AS DOUBLE) AS media_consumo_elettrico, CAST(ROUND(CAST(AVG(emissioni_co2_gkm) AS DECIMAL(28,6)), 1) AS DOUBLE) AS media_co2_gkm",
     "media_prezzo_eur ASC NULLS FIRST, tipo_di_alimentazione")
 REPORT_BY_BRAND = _report("marca", _PERF,
                           "potenza_media_cv DESC NULLS LAST, media_velocita_max DESC NULLS LAST, marca")
@@ -76,8 +78,8 @@ REPORT_BY_POWER_CLASS = _report("classe_potenza", _PERF,
                                 "potenza_media_cv DESC NULLS LAST, media_velocita_max DESC NULLS LAST, classe_potenza")
 BRAND_POWERTRAIN_REPORT = _report(
     "marca, tipo_di_alimentazione",
-    "ROUND(AVG(potenza_cv), 1) AS potenza_media_cv, ROUND(AVG(prezzo_base_eur), 0) AS media_prezzo_eur, "
-    "ROUND(AVG(emissioni_co2_gkm), 1) AS media_co2_gkm",
+    "CAST(ROUND(CAST(AVG(potenza_cv) AS DECIMAL(28,6)), 1) AS DOUBLE) AS potenza_media_cv, CAST(ROUND(CAST(AVG(prezzo_base_eur) AS DECIMAL(28,6)), 0) AS DOUBLE) AS media_prezzo_eur, "
+    "CAST(ROUND(CAST(AVG(emissioni_co2_gkm) AS DECIMAL(28,6)), 1) AS DOUBLE) AS media_co2_gkm",
     "marca, tipo_di_alimentazione")
 
 POWERTRAIN_POWER_MATRIX = _SILVER + """
@@ -95,8 +97,8 @@ FROM silver GROUP BY marca"""
 
 EMISSIONS_REPORT = f"""
 SELECT {_POWERTRAIN} AS tipo_alimentazione, COUNT(*) AS n_veicoli,
-       ROUND(AVG(emissioni_co2_gkm), 1) AS media_co2_gkm, ROUND(AVG(accelerazione_0_100_s), 2) AS media_0_100_s,
-       ROUND(AVG(autonomia_km), 0) AS media_autonomia_km
+       CAST(ROUND(CAST(AVG(emissioni_co2_gkm) AS DECIMAL(28,6)), 1) AS DOUBLE) AS media_co2_gkm, CAST(ROUND(CAST(AVG(accelerazione_0_100_s) AS DECIMAL(28,6)), 2) AS DOUBLE) AS media_0_100_s,
+       CAST(ROUND(CAST(AVG(autonomia_km) AS DECIMAL(28,6)), 0) AS DOUBLE) AS media_autonomia_km
 FROM vehicle_readings GROUP BY 1 ORDER BY media_co2_gkm ASC NULLS FIRST, tipo_alimentazione"""
 
 POWERTRAIN_CLASS = f"""
@@ -217,7 +219,7 @@ EVENT_CUSTOMER_ENRICHMENT = _EVENTS_JOINED + """
 SELECT * EXCLUDE (matched) FROM joined WHERE user_id IS NOT NULL AND event_type IS NOT NULL"""
 
 EVENT_TYPE_REPORT = _EVENTS_JOINED + """
-SELECT event_type, COUNT(*) AS n_events, ROUND(AVG(value), 2) AS media_value,
+SELECT event_type, COUNT(*) AS n_events, CAST(ROUND(CAST(AVG(value) AS DECIMAL(28,6)), 2) AS DOUBLE) AS media_value,
        COUNT(*) FILTER (WHERE NOT matched) AS n_unmatched
 FROM joined WHERE user_id IS NOT NULL AND event_type IS NOT NULL
 GROUP BY event_type ORDER BY media_value ASC NULLS FIRST, event_type"""
