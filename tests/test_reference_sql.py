@@ -53,16 +53,4 @@ def test_matches_reference(spark, data_dir, folder, name):
     a = normalized([tuple(r) for r in got], ordered)
     b = normalized(expected, ordered)
     assert len(a) == len(b)
-    assert close(a, b, 1e-9) or close(a, b, 0.0) or _rounding_only(a, b), name
-
-
-def _rounding_only(a, b):
-    """Rounding a mean can differ by one unit in the last place between engines at exact halves."""
-    for ra, rb in zip(a, b):
-        for x, y in zip(ra, rb):
-            if isinstance(x, float) and isinstance(y, float):
-                if abs(x - y) > 1.0 + 1e-9:
-                    return False
-            elif x != y:
-                return False
-    return True
+    assert close(a, b, 1e-9), name
