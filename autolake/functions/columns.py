@@ -75,40 +75,70 @@ def is_blank(line: str | Column) -> Column:
     return c.rlike(r"^\s*$")
 
 
-def json_object(line: str | Column) -> Column:
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def json_object_sql(line: str) -> str:
+    """SQL for :func:`json_object` over the SQL expression ``line``."""
+    wrapped = f"try_parse_json(concat('[', {line}, ']'))"
+    return (f"CASE WHEN {line} RLIKE '^\\\\s*\\\\{{' AND try_variant_get({wrapped}, '$[0]') IS NOT NULL "
+            f"AND try_variant_get({wrapped}, '$[1]') IS NULL THEN try_variant_get({wrapped}, '$[0]') END")
+
+
+def json_object(line: str) -> Column:
     """The line as a VARIANT when it holds exactly one JSON object, else null.
 
     The parser stops after the first complete value, so the line is parsed
     inside ``[...]``: trailing text, a second object or a bare value then
-    fails or shows up as an extra element.
+    fails or shows up as an extra element; the one element is an object
+    exactly when the text starts with a brace.
     """
-    c = F.col(line) if isinstance(line, str) else line
-    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    # The one element is an object exactly when the text starts with a brace.
-    single_object = c.rlike(r"^\s*\{") & first.isNotNull() & second.isNull()
-    return F.when(single_object, first)
+    return F.expr(json_object_sql(f"`{line}`"))
 
 
 def _field_path(name: str) -> str:
-    return "$['" + name.replace("'", "\\'") + "']"
+    return _sql_text("$['" + name.replace("'", "\\'") + "']")
+
+
+def variant_text_sql(obj: str, field: str) -> str:
+    return f"try_variant_get({obj}, {_field_path(field)}, 'string')"
 
 
-def variant_text(obj: Column, field: str) -> Column:
+def typed_field_sql(obj: str, field: str, data_type: str) -> str:
+    """SQL for :func:`typed_field` over the VARIANT SQL expression ``obj``."""
+    text = variant_text_sql(obj, field)
+    number = f"{text} RLIKE {_sql_text(DECIMAL_TEXT)}"
+    if data_type == "bigint":
+        exact = f"try_cast({text} AS DECIMAL(38,18))"
+        return f"CASE WHEN {number} AND {exact} = floor({exact}) THEN try_cast({exact} AS BIGINT) END"
+    if data_type == "double":
+        return f"CASE WHEN {number} THEN try_cast({text} AS DOUBLE) END"
+    return text
+
+
+def variant_text(obj: str, field: str) -> Column:
     """A top-level field of a JSON object as text: strings unchanged, numbers as written."""
-    return F.try_variant_get(obj, _field_path(field), "string")
+    return F.expr(variant_text_sql(f"`{obj}`", field))
 
 
-def variant_kind(obj: Column, field: str) -> Column:
+def variant_kind(obj: str, field: str) -> Column:
     """The JSON kind of a top-level field: number, string, null, other, or null if absent."""
-    value = F.try_variant_get(obj, _field_path(field), "variant")
-    schema = F.schema_of_variant(value)
-    return (F.when(value.isNull(), F.lit(None))
-            .when(schema.isin("BIGINT", "DOUBLE", "FLOAT") | schema.startswith("DECIMAL"), F.lit("number"))
-            .when(schema == "STRING", F.lit("string"))
-            .when(schema == "VOID", F.lit("null"))
-            .otherwise(F.lit("other")))
+    value = f"try_variant_get(`{obj}`, {_field_path(field)})"
+    schema = f"schema_of_variant({value})"
+    return F.expr(f"CASE WHEN {value} IS NULL THEN NULL "
+                  f"WHEN {schema} IN ('BIGINT', 'DOUBLE', 'FLOAT') OR {schema} LIKE 'DECIMAL%' THEN 'number' "
+                  f"WHEN {schema} = 'STRING' THEN 'string' WHEN {schema} = 'VOID' THEN 'null' ELSE 'other' END")
+
+
+def typed_field(obj: str, field: str, data_type: str) -> Column:
+    """Extract one top-level JSON field of the VARIANT column ``obj`` with lenient typing.
+
+    ``bigint`` and ``double`` accept JSON numbers and decimal strings
+    (``bigint`` only integral values in range); other values become null.
+    ``string`` keeps text unchanged.
+    """
+    return F.expr(typed_field_sql(f"`{obj}`", field, data_type))
 
 
 def round_half_up(value: Column, places: int) -> Column:
@@ -128,29 +158,3 @@ def rounded_mean(col: str | Column, places: int) -> Column:
 def rounded_mean_sql(col: str, places: int) -> str:
     """:func:`rounded_mean` as SQL text."""
     return f"CAST(ROUND(CAST(AVG({col}) AS DECIMAL(28,6)), {places}) AS DOUBLE)"
-
-
-def lenient_double(text: Column) -> Column:
-    """A number written as a JSON number or as a decimal string; anything else is null."""
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-
-
-def lenient_bigint(text: Column) -> Column:
-    """Like :func:`lenient_double` but only integral values within BIGINT range."""
-    exact = text.try_cast("decimal(38,18)")
-    integral = text.rlike(DECIMAL_TEXT) & (exact == F.floor(exact))
-    return F.when(integral, exact.try_cast("bigint"))
-
-
-def typed_field(obj: Column, field: str, data_type: str) -> Column:
-    """Extract one top-level JSON field with lenient typing.
-
-    ``bigint`` and ``double`` accept JSON numbers and decimal strings; other
-    values become null.  ``string`` keeps text unchanged.
-    """
-    text = variant_text(obj, field)
-    if data_type == "bigint":
-        return lenient_bigint(text)
-    if data_type == "double":
-        return lenient_double(text)
-    return text

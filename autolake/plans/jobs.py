@@ -23,6 +23,7 @@ from autolake.session import new_run_folder
 from autolake.sources.lake import Lake
 from autolake.sources.landing import field_profile, malformed_lines, number_kinds
 from autolake.sources.schema_store import SchemaStore
+from autolake.streaming.ingest import new_run_id
 from autolake.streaming.stage import MicroBatchStage
 
 
@@ -258,8 +259,7 @@ def landing_schema_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     profile.write.parquet(f"{folder}/profile")
     stored = spark.read.parquet(f"{folder}/profile")
     fields = [r["field"] for r in stored.select("field").collect()]
-    SchemaStore(spark, f"{folder}/fields").widen(fields, V.READING_FIELDS,
-                                                 dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    SchemaStore(spark, f"{folder}/fields").widen(fields, V.READING_FIELDS, new_run_id())
     return stored
 
 

@@ -34,8 +34,7 @@ def read_landing(spark: SparkSession, landing: str, modified_after: str | None =
     """Batch scan of the landing folder: one row per file (source_file, landed_at, value).
 
     ``modified_after`` (``yyyy-MM-ddTHH:mm:ss``, session time zone) limits the
-    scan to files that landed later, so schema discovery before a run only
-    reads what is new.
+    scan to files that landed later.
     """
     reader = spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
     if modified_after:
@@ -86,7 +85,7 @@ def parse_records(lines: DataFrame, fields: Mapping[str, str], keep_line: bool =
     """
     parsed = lines.withColumn("_obj", json_object("line"))
     cols = [F.col(c) for c in ("source_file", "line_no", "landed_at")]
-    cols += [typed_field(F.col("_obj"), name, kind).alias(name) for name, kind in fields.items()]
+    cols += [typed_field("_obj", name, kind).alias(name) for name, kind in fields.items()]
     if keep_line:
         cols.append(F.col("line").alias("raw_line"))
     return parsed.select(*cols)
@@ -127,14 +126,13 @@ def number_kinds(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     parsed once and each field's kind computed once, then all fields are
     counted in one aggregation.
     """
-    obj = F.col("_obj")
     # Lines that are not one object give a null object, whose fields are
     # absent and so counted nowhere; filtering them first would parse twice.
     objs = lines.select(json_object("line").alias("_obj"))
     per_field = []
     for i, (name, kind) in enumerate(fields.items()):
-        per_field += [variant_kind(obj, name).alias(f"_k{i}"),
-                      typed_field(obj, name, kind).isNotNull().alias(f"_t{i}")]
+        per_field += [variant_kind("_obj", name).alias(f"_k{i}"),
+                      typed_field("_obj", name, kind).isNotNull().alias(f"_t{i}")]
     kinds = objs.select(*per_field)
     aggs, rows = [], []
     for i, name in enumerate(fields):

@@ -43,8 +43,8 @@ def test_lenient_typing(spark):
     lines = ['{"id": "12", "v": "0.0"}', '{"id": 12.0, "v": "n/a"}', '{"id": "unknown", "v": 1e2}',
              '{"id": 12.5, "v": " 4"}', '{"id": 7', '[{"id": 1}]', '5', '{"id": 1} trailing']
     df = spark.createDataFrame([(x,) for x in lines], "line string").select(json_object("line").alias("o"))
-    got = [(r[0], r[1]) for r in df.select(typed_field(F.col("o"), "id", "bigint"),
-                                            typed_field(F.col("o"), "v", "double")).collect()]
+    got = [(r[0], r[1]) for r in df.select(typed_field("o", "id", "bigint"),
+                                            typed_field("o", "v", "double")).collect()]
     assert got == [(12, 0.0), (12, None), (None, 100.0), (None, None), (None, None), (None, None), (None, None),
                    (None, None)]
 
