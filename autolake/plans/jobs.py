@@ -97,8 +97,10 @@ def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = _lake(spark, "quality_gate")
     obs = Observation("quality_gate")
     checked = readings(spark, tables_dir).observe(obs, *count_columns(rules))
-    lake.replace(keep_valid(checked, rules), "readings_valid", "Readings passing the silver drop rules")
-    lake.replace(metrics_rows(spark, rules, obs.get), "readings_valid_metrics", "Rule counts of the gate")
+    rows_path = lake.write_version(keep_valid(checked, rules), "readings_valid")
+    metrics_path = lake.write_version(metrics_rows(spark, rules, obs.get), "readings_valid_metrics")
+    lake.publish_versions([("readings_valid", rows_path, "Readings passing the silver drop rules"),
+                           ("readings_valid_metrics", metrics_path, "Rule counts of the gate")])
     return lake.read("readings_valid")
 
 
@@ -114,10 +116,11 @@ def build_silver(spark: SparkSession, tables_dir: str, lake: Lake) -> dict:
     checked = V.checked_rows(spread(readings(spark, tables_dir)), specs(spark, tables_dir)).observe(
         obs, *count_columns(V.SILVER_RULES))
     rows = keep_valid(checked, V.SILVER_RULES).withColumn(V.STAMP, F.current_timestamp())
-    lake.replace(rows, V.SILVER, V.DESCRIPTIONS[V.SILVER])
+    silver_path = lake.write_version(rows, V.SILVER)
     totals = obs.get
-    lake.replace(metrics_rows(spark, V.SILVER_RULES, totals), f"{V.SILVER}_metrics",
-                 "Quality-rule counts of the silver stage")
+    metrics_path = lake.write_version(metrics_rows(spark, V.SILVER_RULES, totals), f"{V.SILVER}_metrics")
+    lake.publish_versions([(V.SILVER, silver_path, V.DESCRIPTIONS[V.SILVER]),
+                           (f"{V.SILVER}_metrics", metrics_path, "Quality-rule counts of the silver stage")])
     return totals
 
 

@@ -56,25 +56,32 @@ class Lake:
         return self.spark.catalog.tableExists(self.qualified(name))
 
     # --------------------------------------------------------------- publish
-    def replace(self, df: DataFrame, name: str, description: str) -> str:
-        """Replace a table's content with ``df`` and publish it atomically.
-
-        Returns the path of the new version.
-        """
+    def write_version(self, df: DataFrame, name: str) -> str:
+        """Write ``df`` completely as a new, not yet visible version of ``name``; return its path."""
         version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.folder(name)}/{version}"
         df.write.parquet(path)
-        self.publish(name, path, description, version)
         return path
 
-    def publish(self, name: str, path: str, description: str, version: str | None = None) -> None:
+    def publish(self, name: str, path: str, description: str) -> None:
         """Point ``name`` at an already complete folder of Parquet files."""
-        self._register(name, path, description)
-        row = [(name, version or path.rsplit("/", 1)[-1], path, description, None)]
-        (self.spark.createDataFrame(row, LOG_SCHEMA)
+        self.publish_versions([(name, path, description)])
+
+    def publish_versions(self, versions: Sequence[tuple[str, str, str]]) -> None:
+        """Switch every name to its new version, then log all switches in one append."""
+        for name, path, description in versions:
+            self._register(name, path, description)
+        rows = [(name, path.rsplit("/", 1)[-1], path, description, None) for name, path, description in versions]
+        (self.spark.createDataFrame(rows, LOG_SCHEMA)
          .withColumn("published_at", F.current_timestamp())
          .coalesce(1).write.mode("append").parquet(self.log_path))
 
+    def replace(self, df: DataFrame, name: str, description: str) -> str:
+        """Replace a table's content with ``df`` and publish it atomically; return the new version's path."""
+        path = self.write_version(df, name)
+        self.publish(name, path, description)
+        return path
+
     def publish_many(self, tables: Sequence[tuple[str, DataFrame, str]]) -> dict[str, str]:
         """Write several tables completely first, then switch all names together.
 
@@ -82,15 +89,9 @@ class Lake:
         finished, which keeps the window in which a reader could see a new
         silver table beside old gold tables as short as a metadata update.
         """
-        staged = []
-        for name, df, description in tables:
-            version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-            path = f"{self.folder(name)}/{version}"
-            df.write.parquet(path)
-            staged.append((name, path, description, version))
-        for name, path, description, version in staged:
-            self.publish(name, path, description, version)
-        return {name: path for name, path, _, _ in staged}
+        staged = [(name, self.write_version(df, name), description) for name, df, description in tables]
+        self.publish_versions(staged)
+        return {name: path for name, path, _ in staged}
 
     def _register(self, name: str, path: str, description: str) -> None:
         q = self.qualified(name)
