@@ -123,3 +123,24 @@ def test_stage_gold_equals_batch_report(spark, scratch):
     assert lake.read(V.SILVER).count() == stage.rows().count() == 22
     assert stage._latest_compaction(V.GOLD_BRAND)["upto"] == 1
     assert lake.description(V.SILVER) == V.DESCRIPTIONS[V.SILVER]
+
+
+@pytest.mark.parametrize("split", [[3], [1, 2], [1, 1, 1]])
+def test_bronze_independent_of_runs(spark, scratch, split):
+    """Whatever runs the files arrive in, bronze holds the same rows and fields."""
+    files = [("2026/03/01/a.json", [_rec(1), '{"id": "2", "marca": "B", "extra": 5}', "  "]),
+             ("2026/03/02/b.json", [_rec(3, colore="Blu"), '{"id": 4, "marca"']),
+             ("2026/06/01/c.json", [_rec(5, colore="Rosso", extra="x")])]
+    landing = scratch.replace("file:", "") + "/landing"
+    paths = IngestPaths(landing=landing, bronze=f"{scratch}/bronze", checkpoint=f"{scratch}/ck",
+                        schema=f"{scratch}/schema")
+    i = 0
+    for n in split:
+        for name, lines in files[i:i + n]:
+            _write(landing, name, lines)
+        i += n
+        run_ingest(spark, paths, CORE_FIELDS)
+    rows = sorted((r["id"] or 0, r["line_no"], r["marca"], r["colore"], r["extra"])
+                  for r in read_bronze(spark, paths).collect())
+    assert rows == [(0, 2, None, None, None), (1, 1, "Aster", None, None), (2, 2, "B", None, "5"),
+                    (3, 1, "Aster", "Blu", None), (5, 1, "Aster", "Rosso", "x")]
