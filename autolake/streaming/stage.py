@@ -118,16 +118,24 @@ class MicroBatchStage:
             return self.spark.createDataFrame([], "batch_id int, attempt string")
         return log.groupBy("batch_id").agg(F.min_by("attempt", "committed_at").alias("attempt"))
 
-    def _committed(self, kind: str, after_batch: int | None = None) -> DataFrame:
-        data = self.spark.read.option("mergeSchema", "true").parquet(f"{self.root}/{kind}")
+    def _committed(self, kind: str, after_batch: int | None = None, merge_schema: bool = False) -> DataFrame:
+        reader = self.spark.read.option("mergeSchema", "true") if merge_schema else self.spark.read
+        data = reader.parquet(f"{self.root}/{kind}")
         if after_batch is not None:
             data = data.where(F.col("batch_id") > after_batch)
         keep = [c for c in data.columns if c not in ("batch_id", "attempt")]
         return data.join(self.commits(), ["batch_id", "attempt"], "left_semi").select(*keep)
 
     def rows(self) -> DataFrame:
-        """Every committed output row of the stage."""
-        return self._committed("rows")
+        """Every committed output row of the stage.
+
+        Read through the described catalog view when there is one (its
+        tables carry an explicit schema); otherwise the parts' schemas are
+        merged, since a later batch may bring new columns.
+        """
+        if self.lake is not None and self.table_name and self.lake.exists(self.table_name):
+            return self.lake.read(self.table_name)
+        return self._committed("rows", merge_schema=True)
 
     def metrics(self, per_batch: bool = False) -> DataFrame:
         """Rule metrics summed over committed batches (or one row per batch and rule)."""
