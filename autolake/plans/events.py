@@ -35,17 +35,21 @@ def silver_events(events: DataFrame, customers: DataFrame, matched_flag: bool =
     return keep_valid(check_events(events, customers, matched_flag), EVENT_RULES)
 
 
-def event_customer_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drain the events stream through the enrichment stage; return the silver events."""
-    root = new_run_folder(spark, "events")
-    customer_path = f"{tables_dir.rstrip('/')}/customer.parquet"
-
+def event_stage(spark: SparkSession, customer_path: str, root: str) -> tuple[MicroBatchStage, Lake]:
+    """The event enrichment stage; the customer table is reopened for every micro-batch."""
     def check(batch: DataFrame) -> DataFrame:
         return check_events(batch, spark.read.parquet(customer_path))
 
     lake = Lake(spark, f"{root}/lake", database=root.rsplit("/", 1)[-1].replace("-", "_"))
     stage = MicroBatchStage(spark, f"{root}/silver_events", check, EVENT_RULES, "ingested_at", lake=lake,
                             descriptions=DESCRIPTIONS, table_name=SILVER_EVENTS)
+    return stage, lake
+
+
+def event_customer_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the events stream through the enrichment stage; return the silver events."""
+    root = new_run_folder(spark, "events")
+    stage, lake = event_stage(spark, f"{tables_dir.rstrip('/')}/customer.parquet", root)
     stage.drain(table_stream(spark, tables_dir, "events"), f"{root}/checkpoint")
     return lake.read(SILVER_EVENTS)
 

@@ -286,8 +286,9 @@ def enrich_as_of_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ streaming
-def _vehicle_stage(spark: SparkSession, tables_dir: str, root: str, lake: Lake | None = None,
-                   summaries: bool = False, crash_after_batch: int | None = None) -> MicroBatchStage:
+def vehicle_stage(spark: SparkSession, tables_dir: str, root: str, lake: Lake | None = None,
+                  summaries: bool = False, crash_after_batch: int | None = None) -> MicroBatchStage:
+    """The silver stage over readings batches, enriched from the sheet in ``tables_dir``."""
     sheet_path = f"{tables_dir.rstrip('/')}/vehicle_specs.parquet"
 
     def check(batch: DataFrame) -> DataFrame:
@@ -304,7 +305,7 @@ def silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver maintained from the readings stream; returns the described silver view."""
     root = new_run_folder(spark, "silver_stream")
     lake = Lake(spark, f"{root}/lake", database=root.rsplit("/", 1)[-1].replace("-", "_"))
-    stage = _vehicle_stage(spark, tables_dir, f"{root}/silver", lake=lake)
+    stage = vehicle_stage(spark, tables_dir, f"{root}/silver", lake=lake)
     stage.drain(readings_stream(spark, tables_dir), f"{root}/checkpoint")
     return lake.read(V.SILVER)
 
@@ -314,12 +315,12 @@ def crash_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pyspark.errors import StreamingQueryException
     root = new_run_folder(spark, "crash_replay")
     lake = Lake(spark, f"{root}/lake", database=root.rsplit("/", 1)[-1].replace("-", "_"))
-    stage = _vehicle_stage(spark, tables_dir, f"{root}/silver", lake=lake, crash_after_batch=0)
+    stage = vehicle_stage(spark, tables_dir, f"{root}/silver", lake=lake, crash_after_batch=0)
     try:
         stage.drain(readings_stream(spark, tables_dir), f"{root}/checkpoint")
     except StreamingQueryException:
         pass
-    restarted = _vehicle_stage(spark, tables_dir, f"{root}/silver", lake=lake)
+    restarted = vehicle_stage(spark, tables_dir, f"{root}/silver", lake=lake)
     restarted.drain(readings_stream(spark, tables_dir), f"{root}/checkpoint")
     return lake.read(V.SILVER)
 
@@ -327,7 +328,7 @@ def crash_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_folder(spark, "gold_incremental")
     lake = Lake(spark, f"{root}/lake", database=root.rsplit("/", 1)[-1].replace("-", "_"))
-    stage = _vehicle_stage(spark, tables_dir, f"{root}/silver", lake=lake, summaries=True)
+    stage = vehicle_stage(spark, tables_dir, f"{root}/silver", lake=lake, summaries=True)
     stage.drain(readings_stream(spark, tables_dir), f"{root}/checkpoint")
     return order_report(lake.read(V.GOLD_BRAND), V.BY_BRAND)
 
