@@ -59,6 +59,7 @@ class MicroBatchStage:
         self.table_name = table_name
         self.compact_every = compact_every
         self._crashed = False
+        self._compactions: dict[str, object] = {}
 
     # ------------------------------------------------------------ locations
     def _dir(self, kind: str, batch_id: int, attempt: str | None = None) -> str:
@@ -150,11 +151,14 @@ class MicroBatchStage:
                 .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("n_checked", "n_failed", "n_passed", "n_dropped")]))
 
     def _latest_compaction(self, name: str):
-        try:
-            marks = self.spark.read.schema(COMPACTION_SCHEMA).parquet(f"{self.root}/compactions/{name}")
-        except AnalysisException:
-            return None
-        return marks.orderBy(F.col("upto").desc(), "committed_at").first()
+        """The newest compaction marker; read once, then kept current by :meth:`_compact`."""
+        if name not in self._compactions:
+            try:
+                marks = self.spark.read.schema(COMPACTION_SCHEMA).parquet(f"{self.root}/compactions/{name}")
+                self._compactions[name] = marks.orderBy(F.col("upto").desc(), "committed_at").first()
+            except AnalysisException:
+                self._compactions[name] = None
+        return self._compactions[name]
 
     def _partials(self, name: str) -> DataFrame:
         """Partial sums covering every committed batch: the newest compaction plus later batches."""
@@ -174,6 +178,7 @@ class MicroBatchStage:
         (self.spark.createDataFrame([(batch_id, path, None)], COMPACTION_SCHEMA)
          .withColumn("committed_at", F.current_timestamp())
          .coalesce(1).write.mode("append").parquet(f"{self.root}/compactions/{name}"))
+        self._compactions.pop(name, None)
 
     def gold(self, name: str) -> DataFrame:
         return finish_partials(self._partials(name), self.summaries[name])
