@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,7 +90,11 @@ class Lake:
         finished, which keeps the window in which a reader could see a new
         silver table beside old gold tables as short as a metadata update.
         """
-        staged = [(name, self.write_version(df, name), description) for name, df, description in tables]
+        # The writes are independent Spark jobs; submitting them from several
+        # threads lets the scheduler run them side by side.
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            paths = list(pool.map(lambda t: self.write_version(t[1], t[0]), tables))
+        staged = [(name, path, description) for (name, _, description), path in zip(tables, paths)]
         self.publish_versions(staged)
         return {name: path for name, path, _ in staged}
 

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -94,8 +95,14 @@ class MicroBatchStage:
         totals = observation.get
         if self.summaries:
             written = self.spark.read.parquet(rows_dir)
-            for name, spec in self.summaries.items():
+
+            def write_partial(item):
+                name, spec = item
                 partial_sums(written, spec).write.parquet(self._dir(f"partials/{name}", batch_id, attempt))
+
+            # Independent small jobs, submitted side by side.
+            with ThreadPoolExecutor(max_workers=len(self.summaries)) as pool:
+                list(pool.map(write_partial, self.summaries.items()))
         (metrics_rows(self.spark, self.rules, totals).coalesce(1)
          .write.parquet(self._dir("metrics", batch_id, attempt)))
         commit = [(attempt, None, int(totals["n_checked"]), int(totals["n_passed"]))]
