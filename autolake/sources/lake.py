@@ -139,6 +139,12 @@ class Lake:
         """Read the current version of a table by its storage path."""
         return self.spark.read.parquet(self.path_of(name))
 
+    def versions(self, name: str) -> DataFrame:
+        """Every published version of a table, newest first, to decide which old ones to retain."""
+        return (self.spark.read.parquet(self.log_path).where(F.col("table_name") == name)
+                .select("version", "path", "published_at")
+                .orderBy(F.col("published_at").desc(), F.col("version").desc()))
+
     def description(self, name: str) -> str:
         return self.spark.catalog.getTable(self.qualified(name)).description
 

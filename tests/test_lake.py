@@ -13,6 +13,7 @@ def test_replace_twice_keeps_one_copy(spark, scratch):
     assert sorted(r[0] for r in lake.read_path("t").collect()) == list(range(5))
     assert lake.path_of("t") == second
     assert lake.description("t") == "second description"
+    assert [r["path"] for r in lake.versions("t").collect()] == [second, first]
 
 
 def test_reader_of_old_version_sees_old_content(spark, scratch):

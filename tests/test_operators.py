@@ -86,3 +86,24 @@ def test_as_of_lookup_uses_sheet_in_force(spark):
     got = sorted((r["at"].day, r["p"] or 0) for r in
                  as_of_lookup(facts, sheet_versions(base, rev, KEYS, ["p"]), KEYS, "at", ["p"]).collect())
     assert got == [(1, 1.0), (5, 2.0), (10, 0), (10, 3.0), (10, 4.0)]
+
+
+def test_late_files_ignores_paths_without_a_date(spark):
+    from autolake.plans.audits import late_files
+    # Made-up landing file names, some without a year/month/day folder.
+    rows = [("landing/vehicles/2026/03/02/a.json", 1, "x", dt.datetime(2026, 3, 4, 23, 59)),
+            ("landing/vehicles/2026/03/02/a.json", 2, "", dt.datetime(2026, 3, 4, 23, 59)),
+            ("b.json", 1, "x", dt.datetime(2026, 3, 9)),
+            ("x/2026/13/40/c.json", 1, "x", dt.datetime(2026, 3, 9)),
+            ("landing/vehicles/2026/03/05/d.json", 1, "x", dt.datetime(2026, 3, 5, 1))]
+    df = spark.createDataFrame(rows, "file_name string, line_no int, line string, landed_at timestamp")
+    got = [(r["file_name"], r["days_late"], r["n_lines"]) for r in late_files(df).collect()]
+    assert got == [("landing/vehicles/2026/03/02/a.json", 2, 2)]
+
+
+def test_spread_only_when_too_few_partitions(spark):
+    from autolake.operators.layout import spread
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(100).coalesce(1)).rdd.getNumPartitions() == cores
+    wide = spark.range(0, 100, 1, cores * 2)
+    assert spread(wide).rdd.getNumPartitions() == cores * 2
