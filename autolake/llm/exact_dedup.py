@@ -37,7 +37,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     groups = (rows.where("digest is not null").groupBy("digest")
               .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"))
+    # Rows without a digest match nothing; a key of their own keeps them apart in the join.
+    key = F.coalesce("digest", F.unhex(F.hex(F.xxhash64("id", F.monotonically_increasing_id()))))
     keep = F.when(F.col("group_size").isNotNull(), F.col("keep_id")).otherwise(F.col("id"))
-    return rows.join(groups, "digest", "left").select(
+    return rows.select("id", key.alias("digest")).join(groups, "digest", "left").select(
         "id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         F.col("id").eqNullSafe(keep).alias("kept"))
