@@ -6,12 +6,13 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from autolake.llm.components import connected_components
 from autolake.llm.exact_dedup import exact_duplicates
 from autolake.llm.line_dedup import remove_repeated_passages
-from autolake.llm.near_dedup import near_duplicates
+from autolake.llm.near_dedup import near_duplicates, shared_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, id int, length string, removed_lines string"  # clashing extra columns
@@ -134,3 +135,26 @@ def test_digest_job(spark, data_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
     got = {r.doc_id: r.text_sha256 for r in exact_duplicate_groups(spark, folder).collect()}
     assert got == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in texts.items()}
+
+
+def test_shared_counts_of_sets():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 300 if i % 2 else 10 ** 9, 200)) for i in range(150)]
+    expected = [[len(np.intersect1d(x, y)) for y in sets] for x in sets]
+    got = shared_counts(sets)
+    np.fill_diagonal(got, [len(x) for x in sets])
+    assert got.tolist() == expected
+
+
+def test_near_duplicates_around_a_missing_original(spark):
+    """Versions of one text, each changed elsewhere, that are alike only in part."""
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(10 ** 6)}" for _ in range(150)]
+    texts = []
+    for _ in range(400):
+        words = list(base)
+        for k in rng.sample(range(150), rng.choice([1, 2, 3, 4, 6, 8])):
+            words[k] = f"x{rng.randrange(10 ** 6)}"
+        texts.append(" ".join(words))
+    got = {r.id: r.component_id for r in near_duplicates(frame(spark, texts)).collect()}
+    assert got == components({i: shingles(t) for i, t in enumerate(texts)})
