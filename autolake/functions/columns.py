@@ -82,7 +82,8 @@ def _sql_text(value: str) -> str:
 def json_object_sql(line: str) -> str:
     """SQL for :func:`json_object` over the SQL expression ``line``."""
     wrapped = f"try_parse_json(concat('[', {line}, ']'))"
-    return (f"CASE WHEN {line} RLIKE '^\\\\s*\\\\{{' AND try_variant_get({wrapped}, '$[0]') IS NOT NULL "
+    closed = f"(NOT {line} RLIKE '\\\\}}\\\\s*\\\\]' OR try_parse_json(concat('{{\"v\":', {line}, '}}')) IS NOT NULL)"
+    return (f"CASE WHEN {line} RLIKE '^\\\\s*\\\\{{' AND {closed} AND try_variant_get({wrapped}, '$[0]') IS NOT NULL "
             f"AND try_variant_get({wrapped}, '$[1]') IS NULL THEN try_variant_get({wrapped}, '$[0]') END")
 
 
@@ -92,7 +93,8 @@ def json_object(line: str) -> Column:
     The parser stops after the first complete value, so the line is parsed
     inside ``[...]``: trailing text, a second object or a bare value then
     fails or shows up as an extra element; the one element is an object
-    exactly when the text starts with a brace.
+    exactly when the text starts with a brace.  A stray ``]`` would close the wrapping
+    early, so lines that may have one are also parsed inside ``{...}``.
     """
     return F.expr(json_object_sql(f"`{line}`"))
 
@@ -145,9 +147,9 @@ def round_half_up(value: Column, places: int) -> Column:
     """Round half away from zero on the decimal value, returned as a double.
 
     A mean such as (7.3 + 8.0) / 2 is 7.6499999999999995 as a double; fixing
-    it to six decimals first gives 7.65, which rounds to 7.7 as on paper.
+    it to nine decimals first gives 7.65, which rounds to 7.7 as on paper.
     """
-    return F.round(value.cast("decimal(28,6)"), places).cast("double")
+    return F.round(value.cast("decimal(28,9)"), places).cast("double")
 
 
 def rounded_mean(col: str | Column, places: int) -> Column:
@@ -157,4 +159,4 @@ def rounded_mean(col: str | Column, places: int) -> Column:
 
 def rounded_mean_sql(col: str, places: int) -> str:
     """:func:`rounded_mean` as SQL text."""
-    return f"CAST(ROUND(CAST(AVG({col}) AS DECIMAL(28,6)), {places}) AS DOUBLE)"
+    return f"CAST(ROUND(CAST(AVG({col}) AS DECIMAL(28,9)), {places}) AS DOUBLE)"

@@ -8,33 +8,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped whole to every task.  Larger
-# sides are joined by shuffling both inputs on the keys; adaptive execution
-# then splits skewed key partitions.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 MATCHED = "_matched"
 
 
-def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast only if it is proven to hold at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so its cost is bounded
-    no matter how large the dimension grows.
-    """
-    if max_rows > 0 and dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def lookup(facts: DataFrame, dim: DataFrame, keys: Sequence[str], take: Sequence[str],
-           matched_flag: bool = False, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+           matched_flag: bool = False) -> DataFrame:
     """Left-join ``facts`` to ``dim`` on equal ``keys`` (null matches nothing).
 
     Keys appear once; ``take`` lists the dimension columns appended after the
     fact columns.  A key on n dimension rows yields n output rows; no match
     yields nulls.  With ``matched_flag`` a boolean ``_matched`` column tells
-    matched rows apart even when every taken column is null.
+    matched rows apart even when every taken column is null.  Spark chooses the join: a
+    small dimension is sent to every task, a large one is joined by a shuffle.
     """
     clash = [c for c in take if c in facts.columns]
     if clash:
@@ -42,7 +27,6 @@ def lookup(facts: DataFrame, dim: DataFrame, keys: Sequence[str], take: Sequence
     side = dim.select(*keys, *take)
     if matched_flag:
         side = side.withColumn(MATCHED, F.lit(True))
-    side = checked_broadcast(side, max_broadcast_rows)
     joined = facts.join(side, list(keys), "left")
     ordered = [*facts.columns, *take] + ([MATCHED] if matched_flag else [])
     out = joined.select(*ordered)
@@ -52,11 +36,10 @@ def lookup(facts: DataFrame, dim: DataFrame, keys: Sequence[str], take: Sequence
 
 
 def lookup_on(facts: DataFrame, dim: DataFrame, pairs: Sequence[tuple[str, str]],
-              take: Sequence[str], matched_flag: bool = False,
-              max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+              take: Sequence[str], matched_flag: bool = False) -> DataFrame:
     """:func:`lookup` for keys that carry different names on the two sides."""
     renamed = dim.select(*[F.col(d).alias(f) for f, d in pairs], *take)
-    return lookup(facts, renamed, [f for f, _ in pairs], take, matched_flag, max_broadcast_rows)
+    return lookup(facts, renamed, [f for f, _ in pairs], take, matched_flag)
 
 
 def _null_safe_on(left: str, right: str, keys: Sequence[str]) -> Column:
@@ -123,8 +106,7 @@ def sheet_versions(base: DataFrame, revisions: DataFrame, keys: Sequence[str], t
 
 
 def as_of_lookup(facts: DataFrame, versions: DataFrame, keys: Sequence[str], at: str,
-                 take: Sequence[str], version_col: str = "published_at",
-                 max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                 take: Sequence[str], version_col: str = "published_at") -> DataFrame:
     """Left-join each fact to the dimension lines in force at its ``at`` time.
 
     ``versions`` comes from :func:`sheet_versions`.  Equal keys (null matches
@@ -132,7 +114,7 @@ def as_of_lookup(facts: DataFrame, versions: DataFrame, keys: Sequence[str], at:
     version lines of its own key, whose number is bounded by the key's
     revision count, not by the data volume.
     """
-    side = checked_broadcast(versions, max_broadcast_rows).alias("d")
+    side = versions.alias("d")
     f = facts.alias("f")
     on = [F.col(f"f.{k}") == F.col(f"d.{k}") for k in keys]
     in_force = ((F.col("d._valid_from").isNull() | (F.col("d._valid_from") <= F.col(f"f.{at}")))

@@ -138,12 +138,12 @@ def stamp_check(silver_rows: DataFrame, started_us: int, ended_us: int) -> DataF
 PLAUSIBILITY_RULES = [
     Rule("velocita_plausibile", "velocita_max_kmh IS NULL OR velocita_max_kmh < 400"),
     Rule("elettrico_senza_carburante",
-         "NOT (consumo_elettrico_kwh100km IS NOT NULL AND autonomia_elettrica_km IS NOT NULL "
-         "AND consumo_misto_wltp_l100km = 0)"),
+         "coalesce(NOT (consumo_elettrico_kwh100km IS NOT NULL AND autonomia_elettrica_km IS NOT NULL "
+         "AND consumo_misto_wltp_l100km = 0), true)"),
     Rule("plugin_con_autonomia",
-         "NOT (motorizzazione LIKE '%Plug-in%' AND autonomia_elettrica_km IS NULL)"),
+         "coalesce(NOT (motorizzazione LIKE '%Plug-in%' AND autonomia_elettrica_km IS NULL), true)"),
     Rule("co2_zero_solo_elettrico",
-         "NOT (emissioni_co2_gkm = 0 AND consumo_misto_wltp_l100km > 0)"),
+         "coalesce(NOT (emissioni_co2_gkm = 0 AND consumo_misto_wltp_l100km > 0), true)"),
 ]
 
 

@@ -21,7 +21,7 @@ from autolake.plans import audits as A
 from autolake.plans import vehicles as V
 from autolake.session import new_run_folder
 from autolake.sources.lake import Lake
-from autolake.sources.landing import field_profile, malformed_lines, number_kinds
+from autolake.sources.landing import ANY_AGE, field_profile, malformed_lines, number_kinds
 from autolake.sources.schema_store import SchemaStore
 from autolake.streaming.ingest import new_run_id
 from autolake.streaming.stage import MicroBatchStage
@@ -54,7 +54,7 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     """
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     batch = spark.read.parquet(path)
-    reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", ANY_AGE)
     files = batch.inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

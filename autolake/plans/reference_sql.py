@@ -63,14 +63,14 @@ SELECT {by}, COUNT(*) AS n_veicoli, {means}
 FROM silver GROUP BY {by} ORDER BY {order}"""
 
 
-_PERF = ("CAST(ROUND(CAST(AVG(potenza_cv) AS DECIMAL(28,6)), 1) AS DOUBLE) AS potenza_media_cv, CAST(ROUND(CAST(AVG(accelerazione_0_100_s) AS DECIMAL(28,6)), 1) AS DOUBLE) AS media_0_100_s, "
-         "CAST(ROUND(CAST(AVG(velocita_max_kmh) AS DECIMAL(28,6)), 1) AS DOUBLE) AS media_velocita_max, CAST(ROUND(CAST(AVG(prezzo_base_eur) AS DECIMAL(28,6)), 0) AS DOUBLE) AS media_prezzo_eur")
+_PERF = ("CAST(ROUND(CAST(AVG(potenza_cv) AS DECIMAL(28,9)), 1) AS DOUBLE) AS potenza_media_cv, CAST(ROUND(CAST(AVG(accelerazione_0_100_s) AS DECIMAL(28,9)), 1) AS DOUBLE) AS media_0_100_s, "
+         "CAST(ROUND(CAST(AVG(velocita_max_kmh) AS DECIMAL(28,9)), 1) AS DOUBLE) AS media_velocita_max, CAST(ROUND(CAST(AVG(prezzo_base_eur) AS DECIMAL(28,9)), 0) AS DOUBLE) AS media_prezzo_eur")
 
 REPORT_BY_POWERTRAIN = _report(
     "tipo_di_alimentazione",
-    "CAST(ROUND(CAST(AVG(potenza_cv) AS DECIMAL(28,6)), 1) AS DOUBLE) AS potenza_media_cv, CAST(ROUND(CAST(AVG(accelerazione_0_100_s) AS DECIMAL(28,6)), 1) AS DOUBLE) AS media_0_100_s, "
-    "CAST(ROUND(CAST(AVG(prezzo_base_eur) AS DECIMAL(28,6)), 0) AS DOUBLE) AS media_prezzo_eur, CAST(ROUND(CAST(AVG(consumo_misto_wltp_l100km) AS DECIMAL(28,6)), 1) AS DOUBLE) AS media_consumo_misto, "
-    "CAST(ROUND(CAST(AVG(consumo_elettrico_kwh100km) AS DECIMAL(28,6)), 1) AS DOUBLE) AS media_consumo_elettrico, CAST(ROUND(CAST(AVG(emissioni_co2_gkm) AS DECIMAL(28,6)), 1) AS DOUBLE) AS media_co2_gkm",
+    "CAST(ROUND(CAST(AVG(potenza_cv) AS DECIMAL(28,9)), 1) AS DOUBLE) AS potenza_media_cv, CAST(ROUND(CAST(AVG(accelerazione_0_100_s) AS DECIMAL(28,9)), 1) AS DOUBLE) AS media_0_100_s, "
+    "CAST(ROUND(CAST(AVG(prezzo_base_eur) AS DECIMAL(28,9)), 0) AS DOUBLE) AS media_prezzo_eur, CAST(ROUND(CAST(AVG(consumo_misto_wltp_l100km) AS DECIMAL(28,9)), 1) AS DOUBLE) AS media_consumo_misto, "
+    "CAST(ROUND(CAST(AVG(consumo_elettrico_kwh100km) AS DECIMAL(28,9)), 1) AS DOUBLE) AS media_consumo_elettrico, CAST(ROUND(CAST(AVG(emissioni_co2_gkm) AS DECIMAL(28,9)), 1) AS DOUBLE) AS media_co2_gkm",
     "media_prezzo_eur ASC NULLS FIRST, tipo_di_alimentazione")
 REPORT_BY_BRAND = _report("marca", _PERF,
                           "potenza_media_cv DESC NULLS LAST, media_velocita_max DESC NULLS LAST, marca")
@@ -78,8 +78,8 @@ REPORT_BY_POWER_CLASS = _report("classe_potenza", _PERF,
                                 "potenza_media_cv DESC NULLS LAST, media_velocita_max DESC NULLS LAST, classe_potenza")
 BRAND_POWERTRAIN_REPORT = _report(
     "marca, tipo_di_alimentazione",
-    "CAST(ROUND(CAST(AVG(potenza_cv) AS DECIMAL(28,6)), 1) AS DOUBLE) AS potenza_media_cv, CAST(ROUND(CAST(AVG(prezzo_base_eur) AS DECIMAL(28,6)), 0) AS DOUBLE) AS media_prezzo_eur, "
-    "CAST(ROUND(CAST(AVG(emissioni_co2_gkm) AS DECIMAL(28,6)), 1) AS DOUBLE) AS media_co2_gkm",
+    "CAST(ROUND(CAST(AVG(potenza_cv) AS DECIMAL(28,9)), 1) AS DOUBLE) AS potenza_media_cv, CAST(ROUND(CAST(AVG(prezzo_base_eur) AS DECIMAL(28,9)), 0) AS DOUBLE) AS media_prezzo_eur, "
+    "CAST(ROUND(CAST(AVG(emissioni_co2_gkm) AS DECIMAL(28,9)), 1) AS DOUBLE) AS media_co2_gkm",
     "marca, tipo_di_alimentazione")
 
 POWERTRAIN_POWER_MATRIX = _SILVER + """
@@ -97,8 +97,8 @@ FROM silver GROUP BY marca"""
 
 EMISSIONS_REPORT = f"""
 SELECT {_POWERTRAIN} AS tipo_alimentazione, COUNT(*) AS n_veicoli,
-       CAST(ROUND(CAST(AVG(emissioni_co2_gkm) AS DECIMAL(28,6)), 1) AS DOUBLE) AS media_co2_gkm, CAST(ROUND(CAST(AVG(accelerazione_0_100_s) AS DECIMAL(28,6)), 2) AS DOUBLE) AS media_0_100_s,
-       CAST(ROUND(CAST(AVG(autonomia_km) AS DECIMAL(28,6)), 0) AS DOUBLE) AS media_autonomia_km
+       CAST(ROUND(CAST(AVG(emissioni_co2_gkm) AS DECIMAL(28,9)), 1) AS DOUBLE) AS media_co2_gkm, CAST(ROUND(CAST(AVG(accelerazione_0_100_s) AS DECIMAL(28,9)), 2) AS DOUBLE) AS media_0_100_s,
+       CAST(ROUND(CAST(AVG(autonomia_km) AS DECIMAL(28,9)), 0) AS DOUBLE) AS media_autonomia_km
 FROM vehicle_readings GROUP BY 1 ORDER BY media_co2_gkm ASC NULLS FIRST, tipo_alimentazione"""
 
 POWERTRAIN_CLASS = f"""
@@ -219,7 +219,7 @@ EVENT_CUSTOMER_ENRICHMENT = _EVENTS_JOINED + """
 SELECT * EXCLUDE (matched) FROM joined WHERE user_id IS NOT NULL AND event_type IS NOT NULL"""
 
 EVENT_TYPE_REPORT = _EVENTS_JOINED + """
-SELECT event_type, COUNT(*) AS n_events, CAST(ROUND(CAST(AVG(value) AS DECIMAL(28,6)), 2) AS DOUBLE) AS media_value,
+SELECT event_type, COUNT(*) AS n_events, CAST(ROUND(CAST(AVG(value) AS DECIMAL(28,9)), 2) AS DOUBLE) AS media_value,
        COUNT(*) FILTER (WHERE NOT matched) AS n_unmatched
 FROM joined WHERE user_id IS NOT NULL AND event_type IS NOT NULL
 GROUP BY event_type ORDER BY media_value ASC NULLS FIRST, event_type"""
@@ -240,12 +240,12 @@ SELECT 'tipo valido', n_checked, f_type, n_passed, n_checked - n_passed FROM tot
 PLAUSIBILITY_AUDIT = """
 WITH f AS (
   SELECT COUNT(*) AS n,
-         COUNT(*) FILTER (WHERE NOT COALESCE(velocita_max_kmh IS NULL OR velocita_max_kmh < 400, false)) AS a,
+         COUNT(*) FILTER (WHERE NOT COALESCE(velocita_max_kmh IS NULL OR velocita_max_kmh < 400, true)) AS a,
          COUNT(*) FILTER (WHERE NOT COALESCE(NOT (consumo_elettrico_kwh100km IS NOT NULL
-             AND autonomia_elettrica_km IS NOT NULL AND consumo_misto_wltp_l100km = 0), false)) AS b,
+             AND autonomia_elettrica_km IS NOT NULL AND consumo_misto_wltp_l100km = 0), true)) AS b,
          COUNT(*) FILTER (WHERE NOT COALESCE(NOT (motorizzazione LIKE '%Plug-in%'
-             AND autonomia_elettrica_km IS NULL), false)) AS c,
-         COUNT(*) FILTER (WHERE NOT COALESCE(NOT (emissioni_co2_gkm = 0 AND consumo_misto_wltp_l100km > 0), false)) AS d
+             AND autonomia_elettrica_km IS NULL), true)) AS c,
+         COUNT(*) FILTER (WHERE NOT COALESCE(NOT (emissioni_co2_gkm = 0 AND consumo_misto_wltp_l100km > 0), true)) AS d
   FROM vehicle_readings
 )
 SELECT 'velocita_plausibile' AS rule_name, n AS n_checked, a AS n_flagged, a / n AS share_flagged FROM f

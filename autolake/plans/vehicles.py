@@ -67,12 +67,12 @@ GOLD_POWERTRAIN = "gold_per_alimentazione"
 GOLD_BRAND = "gold_per_marca"
 GOLD_POWER_CLASS = "gold_per_classe_potenza"
 DESCRIPTIONS = {
-    BRONZE_READINGS: "Raw consumption and performance records, one row per landing line",
-    BRONZE_SPECS: "Raw technical specification sheet loaded from CSV",
-    SILVER: "Valid vehicle records (id and brand present) joined with their specifications",
-    GOLD_POWERTRAIN: "Aggregates per powertrain type",
-    GOLD_BRAND: "Aggregates per brand",
-    GOLD_POWER_CLASS: "Aggregates per power class",
+    BRONZE_READINGS: "Every landed test record as parsed, with its file and line",
+    BRONZE_SPECS: "Horsepower and list price by vehicle, as the current sheet states them",
+    SILVER: "Test records that pass the drop rules, with horsepower, price and the three derived classes",
+    GOLD_POWERTRAIN: "Record counts and mean figures for electric, plug-in, hybrid and other cars",
+    GOLD_BRAND: "Record counts and mean power, speed and price of each brand, strongest first",
+    GOLD_POWER_CLASS: "Record counts and mean power, speed and price of slow, medium and fast cars",
 }
 
 POWERTRAIN = "tipo_di_alimentazione"

@@ -21,6 +21,11 @@ from autolake.functions.columns import is_blank, json_object, typed_field, varia
 SourceName = Callable[[Column], Column]
 
 
+#: File streams skip files much older than the newest one unless this says otherwise.  Late
+#: files must land too, so no age is too old; the stream remembers the name of every file.
+ANY_AGE = "36500d"
+
+
 def _file_columns(files: DataFrame, source_name: SourceName | None) -> DataFrame:
     path = F.col("_metadata.file_path")
     name = source_name(path) if source_name else path
@@ -52,6 +57,7 @@ def stream_landing(spark: SparkSession, landing: str, max_files_per_trigger: int
              .option("wholetext", "true")
              .option("recursiveFileLookup", "true")
              .option("maxFilesPerTrigger", str(max_files_per_trigger))
+             .option("maxFileAge", ANY_AGE)
              .load(landing))
     return _file_columns(files, source_name)
 

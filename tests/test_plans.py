@@ -1,6 +1,6 @@
 """Physical plans stay JVM-side, prune columns, and broadcast only a dimension proven small."""
 
-from autolake.operators.enrich import checked_broadcast
+from autolake.operators.enrich import lookup
 from autolake.plans import jobs as J
 
 
@@ -28,8 +28,9 @@ def test_report_scan_reads_only_needed_columns(spark, data_dir):
 def test_small_sheet_is_broadcast_large_is_not(spark, data_dir):
     plan = _plan(J.spec_lookup(spark, f"{data_dir}/sf0.001"))
     assert "BroadcastHashJoin" in plan
-    big = spark.range(100)
-    assert "ResolvedHint" not in checked_broadcast(big, max_rows=10)._jdf.queryExecution().analyzed().toString()
+    facts = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(50_000_000).selectExpr("id AS k", "id AS v")
+    assert "SortMergeJoin" in _plan(lookup(facts.repartition(2), big, ["k"], ["v"]))
 
 
 def test_aggregations_are_partial_before_shuffle(spark, data_dir):
