@@ -66,28 +66,33 @@ def fit(feature: np.ndarray, sentence: np.ndarray, document: np.ndarray, label:
         words: int = 500, least: float = 5.0, rounds: int = 300, rate: float = 0.1, decay: float = 1e-5) -> Model:
     """Train sentence scores so that their noisy-or matches the document labels.
 
-    ``feature`` (two columns) and ``sentence`` describe words, ``document`` sentences and
+    ``feature`` (two columns) and ``sentence`` describe words, ``document`` sentences (in order) and
     ``label`` documents.  Only features that toxic documents hold more often than chance
     explains (by ``least`` standard deviations, and at most ``words`` of them) take part;
     the others keep weight 0.
     """
     size = 1 << TABLE_BITS
-    feature, sentence = feature.ravel(), np.repeat(sentence, 2)
     if not len(document) or label.min() == label.max():
         return Model(np.zeros(size, np.float32), -9.0)
-    pairs = np.unique(document[sentence].astype(np.int64) << TABLE_BITS | feature)
-    found = pairs & (size - 1)
-    seen = np.bincount(found, minlength=size)
-    toxic = np.bincount(found, weights=label[pairs >> TABLE_BITS], minlength=size)
+    of_word = document[sentence]
+    seen, toxic = np.zeros(size), np.zeros(size)
+    for i in range(0, len(label), 500):  # a few documents at a time, to bound the memory
+        part = slice(*np.searchsorted(of_word, [i, i + 500]))
+        pairs = np.unique(of_word[part, None].astype(np.int64) << TABLE_BITS | feature[part])
+        found = pairs & (size - 1)
+        seen += np.bincount(found, minlength=size)
+        toxic += np.bincount(found, weights=label[pairs >> TABLE_BITS], minlength=size)
     mean = label.mean()
     surprise = (toxic - seen * mean) / np.sqrt(seen * mean * (1 - mean) + 0.1)
     chosen = np.argsort(-surprise, kind="stable")[:words]
     chosen = chosen[surprise[chosen] >= least]
-    number = np.full(size, -1)
+    number = np.full(size, -1, dtype=np.int32)
     number[chosen] = np.arange(len(chosen))
-    used = number[feature] >= 0
-    marked, row = np.unique(sentence[used], return_inverse=True)  # sentences with a chosen feature
-    column, of = number[feature[used]], document[marked]
+    column = number[feature]
+    word = np.nonzero(column >= 0)[0]
+    column = column[column >= 0]
+    marked, row = np.unique(sentence[word], return_inverse=True)  # sentences with a chosen feature
+    of = document[marked]
     plain = np.bincount(document, minlength=len(label)) - np.bincount(of, minlength=len(label))
 
     weight = np.zeros(len(chosen) + 1)
@@ -137,11 +142,13 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = 12_000, id_col:
     rows = docs.join(sample, F.col(id_col) == F.col("of_id")).select(F.col(text_col).alias("text"), "label", uniform("of_id").alias("order"))
     collected = rows.orderBy("order").drop("order").mapInArrow(_features, "features binary, sizes binary, label int").toArrow()
     size = [np.frombuffer(x, np.int32) for x in collected["sizes"].to_pylist()]
-    feature = [np.frombuffer(x, np.int32) for x in collected["features"].to_pylist()]
+    label = np.array(collected["label"].to_pylist())
+    feature = np.frombuffer(b"".join(collected["features"].to_pylist()), np.int32).reshape(-1, 2)
+    del collected
     if not size:
-        return fit(*[np.empty(0, np.int64)] * 4)
-    return fit(np.concatenate(feature).reshape(-1, 2), np.repeat(np.arange(sum(map(len, size))), np.concatenate(size)),
-               np.repeat(np.arange(len(size)), [len(x) for x in size]), np.array(collected["label"].to_pylist()))
+        return fit(feature, *[np.empty(0, np.int64)] * 3)
+    return fit(feature, np.repeat(np.arange(sum(map(len, size)), dtype=np.int32), np.concatenate(size)),
+               np.repeat(np.arange(len(size), dtype=np.int32), [len(x) for x in size]), label)
 
 
 def _scorer(shared, least: float):
