@@ -7,6 +7,7 @@ streaming DataFrames alike.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -104,7 +105,10 @@ def _field_path(name: str) -> str:
 
 
 def variant_text_sql(obj: str, field: str) -> str:
-    return f"try_variant_get({obj}, {_field_path(field)}, 'string')"
+    if re.fullmatch(r"\w+", field):
+        return f"try_variant_get({obj}, {_field_path(field)}, 'string')"
+    # Paths cannot spell every key; a map can.
+    return f"try_element_at(try_variant_get({obj}, '$', 'map<string,string>'), {_sql_text(field)})"
 
 
 def typed_field_sql(obj: str, field: str, data_type: str) -> str:

@@ -67,18 +67,36 @@ def upsert_sheet(current: DataFrame, revisions: DataFrame, keys: Sequence[str],
 
     ``current`` carries ``version_col`` (null for lines never revised).  Each
     revision replaces every line of its key (null equal to null) once its
-    version is the latest; several lines of one revision all survive; a
-    revision of an unknown key adds it.  Revisions already applied are
-    skipped, so applying one twice, or in another order or grouping, gives
-    the same sheet.
+    version is the latest; several lines of one revision all survive, also
+    when they arrive in separate calls; a revision of an unknown key adds it.
+    A line present on both sides was applied before and is kept as often as
+    the side that holds it more often, so applying a revision twice, or in
+    another order or grouping, gives the same sheet.
     """
     cols = current.columns
-    applied = current.where(F.col(version_col).isNotNull()).select(*keys, version_col).distinct()
-    r = revisions.select(*cols).alias("r")
-    a = applied.alias("a")
-    fresh = r.join(a, _null_safe_on("r", "a", keys) & F.col(f"r.{version_col}").eqNullSafe(F.col(f"a.{version_col}")),
-                   "left_anti")
-    return latest_lines(current.unionByName(fresh), keys, version_col)
+    counted = [side.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")) for side in (current, revisions)]
+    merged = counted[0].unionByName(counted[1]).groupBy(*cols).agg(F.max("_copies").cast("int").alias("_copies"))
+    lines = merged.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*cols)
+    return latest_lines(lines, keys, version_col)
+
+
+def backfill(rows: DataFrame, revisions: DataFrame, keys: Sequence[str], take: Sequence[str],
+             version_col: str = "published_at", used: str = "spec_published_at") -> DataFrame:
+    """Fill in rows whose lookup found nothing from revisions published since.
+
+    ``rows`` carries ``take``, the ``_matched`` flag of :func:`lookup` and
+    ``used``, the version a row was filled from.  An unmatched row takes the
+    lines of its key's latest revision: n lines give n rows, none leaves the
+    row as it was.  Matched rows stay untouched, so a second run changes nothing.
+    """
+    side = latest_lines(revisions.select(*keys, *take, version_col), keys, version_col)
+    side = side.select(*[F.col(c).alias(f"_new_{c}") for c in side.columns], F.lit(True).alias("_found"))
+    on = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"_new_{k}") for k in keys]) & ~F.col(MATCHED)
+    joined = rows.join(side, on, "left")
+    new = {c: F.when(F.col("_found"), F.col(f"_new_{c}")).otherwise(F.col(c)) for c in take}
+    new[used] = F.when(F.col("_found"), F.col(f"_new_{version_col}")).otherwise(F.col(used))
+    new[MATCHED] = F.col(MATCHED) | F.coalesce("_found", F.lit(False))
+    return joined.withColumns(new).select(*rows.columns)
 
 
 def sheet_versions(base: DataFrame, revisions: DataFrame, keys: Sequence[str], take: Sequence[str],
@@ -88,7 +106,7 @@ def sheet_versions(base: DataFrame, revisions: DataFrame, keys: Sequence[str], t
     Base lines are valid from the beginning of time; a revision published at
     t replaces all lines of its key from t on.  Output: keys, ``take``,
     ``version_col`` (null for base lines), ``_valid_from`` and ``_valid_to``
-    (null for open ends).
+    (null for open ends), and ``_version``, counting the key's versions from 1.
     """
     base_v = base.select(*keys, *take, F.lit(None).cast("timestamp").alias(version_col))
     all_v = base_v.unionByName(revisions.select(*keys, *take, version_col))
@@ -96,13 +114,14 @@ def sheet_versions(base: DataFrame, revisions: DataFrame, keys: Sequence[str], t
     # Partitions hold the versions of one key, bounded by its revision count.
     starts = all_v.select(*keys, version_col).distinct()
     by_key = Window.partitionBy(*keys).orderBy(F.col(version_col).asc_nulls_first())
-    later = starts.withColumn("_valid_to", F.lead(version_col).over(by_key))
+    later = starts.withColumns({"_valid_to": F.lead(version_col).over(by_key), "_version": F.row_number().over(by_key)})
     lv = all_v.alias("v")
     lt = later.alias("t")
     return (lv.join(lt, _null_safe_on("v", "t", keys) & F.col(f"v.{version_col}").eqNullSafe(F.col(f"t.{version_col}")))
             .select(*[F.col(f"v.{k}").alias(k) for k in keys], *[F.col(f"v.{c}").alias(c) for c in take],
                     F.col(f"v.{version_col}").alias(version_col),
-                    F.col(f"v.{version_col}").alias("_valid_from"), F.col("t._valid_to").alias("_valid_to")))
+                    F.col(f"v.{version_col}").alias("_valid_from"), F.col("t._valid_to").alias("_valid_to"),
+                    F.col("t._version").alias("_version")))
 
 
 def as_of_lookup(facts: DataFrame, versions: DataFrame, keys: Sequence[str], at: str,

@@ -49,6 +49,12 @@ def keep_valid(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return df.where(all_pass(rules)) if rules else df
 
 
+def rejected(df: DataFrame, rules: Sequence[Rule], into: str = "failed_rules") -> DataFrame:
+    """Rows failing at least one rule, with the sorted names of the rules each one fails."""
+    failed = F.array(*[F.when(~r.passes(), F.lit(r.name)) for r in rules]).cast("array<string>")
+    return df.withColumn(into, F.array_sort(F.array_compact(failed))).where(F.size(into) > 0)
+
+
 def count_columns(rules: Sequence[Rule]) -> list[Column]:
     """Aggregates of one pass: checked, passed, dropped and failures per rule."""
     cols = [F.count(F.lit(1)).alias("n_checked"),

@@ -162,3 +162,29 @@ def landing_file_profile(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(blank).alias("n_blank"),
                  F.count_if(bad).alias("n_malformed"), F.count_if(~blank & ~bad).alias("n_records"),
                  F.max("landed_at").alias("landed_at")))
+
+
+def near_spec_matches(readings: DataFrame, specs: DataFrame) -> DataFrame:
+    """Read keys that miss the sheet only through letter case or outer white space, with the intended sheet key.
+
+    Readings are counted per key before they meet the sheet, so one much-read
+    vehicle costs a row per task.
+    """
+    keys = ["id", "marca", "modello"]
+    read = readings.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_readings"))
+    sheet = specs.select(*keys).dropna().distinct()
+
+    def plain(col: str) -> F.Column:
+        return F.lower(F.upper(F.regexp_replace(col, r"(?U)^\s+|\s+$", "")))
+
+    intended = sheet.select(F.col("id").alias("_id"), F.col("marca").alias("spec_marca"), F.col("modello").alias("spec_modello"))
+    same = ((F.col("id") == F.col("_id")) & (plain("marca") == plain("spec_marca")) & (plain("modello") == plain("spec_modello")))
+    return read.join(sheet, keys, "left_anti").join(intended, same).select(*keys, "spec_marca", "spec_modello", "n_readings")
+
+
+def report_changes(before: DataFrame, after: DataFrame, key: str, figures: list[str]) -> DataFrame:
+    """Each figure of two versions of a report side by side; a key missing from one has nulls there."""
+    old, new = (side.select(F.col(key).alias(f"_{name}"), *[F.col(c).alias(f"{c}_{name}") for c in figures])
+                for name, side in (("before", before), ("after", after)))
+    joined = old.join(new, F.col("_before").eqNullSafe(F.col("_after")), "full")
+    return joined.select(F.coalesce("_before", "_after").alias(key), *[f"{c}_{side}" for c in figures for side in ("before", "after")])

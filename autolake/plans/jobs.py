@@ -9,13 +9,14 @@ publish tables write them under a fresh folder of the shared scratch root
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from autolake.operators import enrich as E
 from autolake.operators.layout import spread
-from autolake.operators.quality import count_columns, keep_valid, metrics_rows, rule_metrics, rules_from_table
+from autolake.operators.quality import count_columns, keep_valid, metrics_rows, rejected, rules_from_table
 from autolake.operators.summary import order_report, row_count, sorted_listing, summarize
 from autolake.plans import audits as A
 from autolake.plans import vehicles as V
@@ -104,6 +105,14 @@ def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read("readings_valid")
 
 
+def rejected_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the readings the silver drop rules turn away, with the rules each one failed, so they can be repaired."""
+    rules = rules_from_table(table(spark, tables_dir, "quality_rules"), V.SILVER)
+    lake = _lake(spark, "rejected")
+    lake.replace(rejected(readings(spark, tables_dir), rules), "scartati", "Readings the silver drop rules turn away, with the failed rules")
+    return lake.read("scartati")
+
+
 # --------------------------------------------------------------- silver
 def _silver_rows(spark: SparkSession, tables_dir: str, matched_flag: bool = False) -> DataFrame:
     rows = V.derive(V.enrich(readings(spark, tables_dir), specs(spark, tables_dir), matched_flag))
@@ -131,8 +140,10 @@ def silver_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-rule counts of the silver gate, one aggregate over the joined rows."""
-    return rule_metrics(V.checked_rows(readings(spark, tables_dir), specs(spark, tables_dir)), V.SILVER_RULES)
+    """Per-rule counts of the silver gate, as the silver build stored them beside the table."""
+    lake = _lake(spark, "silver")
+    build_silver(spark, tables_dir, lake)
+    return lake.read(f"{V.SILVER}_metrics")
 
 
 def ingest_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,6 +249,10 @@ def plausibility_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.plausibility(readings(spark, tables_dir))
 
 
+def near_spec_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.near_spec_matches(readings(spark, tables_dir), specs(spark, tables_dir))
+
+
 # ------------------------------------------------------ landing lines
 def landing_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.landing_file_profile(spread(table(spark, tables_dir, "landing_lines")))
@@ -267,38 +282,64 @@ def landing_schema_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------ sheet versions
+CURRENT_SHEET = "specifiche_correnti"
+_SHEET_TEXT = "Specification sheet with revisions applied"
+
+
+def sheet_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table(spark, tables_dir, "spec_updates").select(*V.SPEC_TYPES, "published_at")
+
+
 def current_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply every revision to the sheet and store the sheet now in force."""
+    """Store the sheet, then apply every revision to the stored sheet."""
     lake = _lake(spark, "sheet")
-    name = "specifiche_correnti"
-    base = specs(spark, tables_dir).withColumn("published_at", F.lit(None).cast("timestamp"))
-    updates = table(spark, tables_dir, "spec_updates").select(*V.SPEC_TYPES, "published_at")
-    current = lake.read(name) if lake.exists(name) else base
-    lake.replace(E.upsert_sheet(current, updates, V.SPEC_KEYS), name, "Specification sheet with revisions applied")
-    return lake.read(name)
+    lake.replace(specs(spark, tables_dir).withColumn("published_at", F.lit(None).cast("timestamp")), CURRENT_SHEET, _SHEET_TEXT)
+    return apply_revisions(lake, sheet_revisions(spark, tables_dir))
+
+
+def apply_revisions(lake: Lake, revisions: DataFrame) -> DataFrame:
+    """Upsert revisions into the lake's current sheet; applying them again, or in parts, gives the same sheet."""
+    lake.replace(E.upsert_sheet(lake.read(CURRENT_SHEET), revisions, V.SPEC_KEYS), CURRENT_SHEET, _SHEET_TEXT)
+    return lake.read(CURRENT_SHEET)
+
+
+def spec_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every sheet key with the interval in which it was valid."""
+    versions = E.sheet_versions(specs(spark, tables_dir), sheet_revisions(spark, tables_dir), V.SPEC_KEYS, V.SPEC_VALUES)
+    return versions.select(*V.SPEC_TYPES, F.col("_version").alias("version"), F.col("_valid_from").alias("valid_from"),
+                           F.col("_valid_to").alias("valid_to"))
+
+
+def late_spec_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store silver, fill in its unmatched rows from later sheet revisions, and republish it with its reports."""
+    lake = _lake(spark, "backfill")
+    rows = _silver_rows(spark, tables_dir, matched_flag=True)
+    publish_refresh(lake, rows.withColumn("spec_published_at", F.lit(None).cast("timestamp")))
+    filled = E.backfill(lake.read(V.SILVER), sheet_revisions(spark, tables_dir), V.SPEC_KEYS, V.SPEC_VALUES)
+    publish_refresh(lake, filled.withColumn(V.POWER_CLASS, V.power_class()))
+    return lake.read(V.SILVER).select(*V.READING_COLUMNS, *V.SPEC_VALUES, V.POWER_CLASS, "spec_published_at")
 
 
 def enrich_as_of_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    updates = table(spark, tables_dir, "spec_updates").select(*V.SPEC_TYPES, "published_at")
-    versions = E.sheet_versions(specs(spark, tables_dir), updates, V.SPEC_KEYS, V.SPEC_VALUES)
+    versions = E.sheet_versions(specs(spark, tables_dir), sheet_revisions(spark, tables_dir), V.SPEC_KEYS, V.SPEC_VALUES)
     rows = E.as_of_lookup(readings(spark, tables_dir), versions, V.SPEC_KEYS, "landed_at", V.SPEC_VALUES)
     return keep_valid(rows, V.SILVER_RULES).withColumn(V.POWER_CLASS, V.power_class())
 
 
 # ------------------------------------------------------------ streaming
 def vehicle_stage(spark: SparkSession, tables_dir: str, root: str, lake: Lake | None = None,
-                  summaries: bool = False, crash_after_batch: int | None = None) -> MicroBatchStage:
-    """The silver stage over readings batches, enriched from the sheet in ``tables_dir``."""
+                  summaries: bool = False, kind: type[MicroBatchStage] = MicroBatchStage) -> MicroBatchStage:
+    """The silver stage over readings batches, enriched from the sheet in ``tables_dir``; ``kind`` may extend the stage."""
     sheet_path = f"{tables_dir.rstrip('/')}/vehicle_specs.parquet"
 
     def check(batch: DataFrame) -> DataFrame:
         # The sheet is opened afresh for every micro-batch.
         return V.checked_rows(batch, spark.read.parquet(sheet_path).select(*V.SPEC_TYPES))
 
-    return MicroBatchStage(spark, root, check, V.SILVER_RULES, V.STAMP,
-                           summaries=V.GOLD_REPORTS if summaries else None, lake=lake,
-                           descriptions=V.DESCRIPTIONS, crash_after_batch=crash_after_batch,
-                           table_name=V.SILVER if lake is not None else None)
+    return kind(spark, root, check, V.SILVER_RULES, V.STAMP,
+                summaries=V.GOLD_REPORTS if summaries else None, lake=lake,
+                           descriptions=V.DESCRIPTIONS,
+                table_name=V.SILVER if lake is not None else None)
 
 
 def silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,21 +351,6 @@ def silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read(V.SILVER)
 
 
-def crash_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver after a crash between writing a batch and recording it, then a restart."""
-    from pyspark.errors import StreamingQueryException
-    root = new_run_folder(spark, "crash_replay")
-    lake = Lake(spark, f"{root}/lake", database=root.rsplit("/", 1)[-1].replace("-", "_"))
-    stage = vehicle_stage(spark, tables_dir, f"{root}/silver", lake=lake, crash_after_batch=0)
-    try:
-        stage.drain(readings_stream(spark, tables_dir), f"{root}/checkpoint")
-    except StreamingQueryException:
-        pass
-    restarted = vehicle_stage(spark, tables_dir, f"{root}/silver", lake=lake)
-    restarted.drain(readings_stream(spark, tables_dir), f"{root}/checkpoint")
-    return lake.read(V.SILVER)
-
-
 def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_folder(spark, "gold_incremental")
     lake = Lake(spark, f"{root}/lake", database=root.rsplit("/", 1)[-1].replace("-", "_"))
@@ -333,23 +359,30 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_report(lake.read(V.GOLD_BRAND), V.BY_BRAND)
 
 
+def publish_refresh(lake: Lake, silver: DataFrame) -> dict[str, str]:
+    """Write silver and the reports computed from it, then publish all of them in one step; returns their paths."""
+    path = lake.write_version(silver, V.SILVER)
+    stored = lake.spark.read.parquet(path)
+    return lake.publish_many([(name, summarize(stored, spec, sort=False), V.DESCRIPTIONS[name]) for name, spec in V.GOLD_REPORTS.items()],
+                             ready=[(V.SILVER, path, V.DESCRIPTIONS[V.SILVER])])
+
+
+def brand_report_changes(lake: Lake) -> DataFrame:
+    """The published brand report beside the one that it replaced, found by the table's name."""
+    after, before = (lake.spark.read.parquet(r["path"]) for r in lake.versions(V.GOLD_BRAND).limit(2).collect())
+    return A.report_changes(before, after, "marca", ["n_veicoli", "potenza_media_cv", "media_prezzo_eur"])
+
+
 def atomic_gold_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish silver and the three gold tables as one refresh; list what readers now see.
+    """Publish silver and the three reports as one refresh; list what readers of all four now see.
 
-    Every table is written completely as a new version before any name is
-    switched to it, and old versions stay in place for readers already
+    Readers resolve the four tables together, so they see the old or the new
+    refresh and never a mix; old versions stay in place for readers already
     reading them.  One row per table: name, version path and row count.
     """
     lake = _lake(spark, "publish")
-    build_silver(spark, tables_dir, lake)
-    silver = lake.read(V.SILVER)
-    paths = lake.publish_many([(name, summarize(silver, spec, sort=False), V.DESCRIPTIONS[name])
-                               for name, spec in V.GOLD_REPORTS.items()])
-    paths[V.SILVER] = lake.path_of(V.SILVER)
-    out = None
-    for name in [V.SILVER, *V.GOLD_REPORTS]:
-        counted = lake.read(name).agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("table_name"), F.lit(paths[name]).alias("version_path"), "n_rows")
-        out = counted if out is None else out.unionByName(counted)
-    return out
-
+    rows = _silver_rows(spark, tables_dir).withColumn(V.STAMP, F.current_timestamp())
+    paths = publish_refresh(lake, rows)
+    counted = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), F.lit(paths[name]).alias("version_path"), "n_rows")
+               for name, df in lake.read_together([V.SILVER, *V.GOLD_REPORTS]).items()]
+    return reduce(DataFrame.unionByName, counted)

@@ -263,3 +263,59 @@ SELECT file_name, COUNT(*) AS n_lines, COUNT(*) FILTER (WHERE blank) AS n_blank,
        COUNT(*) FILTER (WHERE NOT blank AND NOT obj) AS n_malformed,
        COUNT(*) FILTER (WHERE NOT blank AND obj) AS n_records, MAX(landed_at) AS landed_at
 FROM l GROUP BY file_name"""
+
+SPEC_HISTORY = """
+WITH lines AS (
+  SELECT id, marca, modello, potenza_cv, prezzo_base_eur, CAST(NULL AS TIMESTAMPTZ) AS valid_from FROM vehicle_specs
+  UNION ALL
+  SELECT id, marca, modello, potenza_cv, prezzo_base_eur, published_at FROM spec_updates
+),
+versions AS (
+  SELECT id, marca, modello, valid_from, CAST(ROW_NUMBER() OVER w AS INTEGER) AS version, LEAD(valid_from) OVER w AS valid_to
+  FROM (SELECT DISTINCT id, marca, modello, valid_from FROM lines)
+  WINDOW w AS (PARTITION BY id, marca, modello ORDER BY valid_from NULLS FIRST)
+)
+SELECT l.id, l.marca, l.modello, l.potenza_cv, l.prezzo_base_eur, v.version, l.valid_from, v.valid_to
+FROM lines l JOIN versions v ON l.id IS NOT DISTINCT FROM v.id AND l.marca IS NOT DISTINCT FROM v.marca
+  AND l.modello IS NOT DISTINCT FROM v.modello AND l.valid_from IS NOT DISTINCT FROM v.valid_from"""
+
+# The rules table names two silver rules: an id and a brand must be given.
+REJECTED_READINGS = f"""
+SELECT {_RECORD}, source_file, landed_at,
+       list_filter([CASE WHEN id IS NULL THEN 'id_valido' END, CASE WHEN marca IS NULL THEN 'marca valida' END],
+                   lambda x: x IS NOT NULL) AS failed_rules
+FROM vehicle_readings WHERE id IS NULL OR marca IS NULL"""
+
+NEAR_SPEC_MATCHES = r"""
+WITH specs AS (
+  SELECT DISTINCT id, marca, modello FROM vehicle_specs WHERE id IS NOT NULL AND marca IS NOT NULL AND modello IS NOT NULL
+),
+read AS (
+  SELECT id, marca, modello, COUNT(*) AS n_readings FROM vehicle_readings r
+  WHERE id IS NOT NULL AND marca IS NOT NULL AND modello IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM specs s WHERE s.id = r.id AND s.marca = r.marca AND s.modello = r.modello)
+  GROUP BY ALL
+)
+SELECT r.id, r.marca, r.modello, s.marca AS spec_marca, s.modello AS spec_modello, r.n_readings
+FROM read r JOIN specs s ON r.id = s.id
+  AND lower(regexp_replace(r.marca, '^\s+|\s+$', '', 'g')) = lower(regexp_replace(s.marca, '^\s+|\s+$', '', 'g'))
+  AND lower(regexp_replace(r.modello, '^\s+|\s+$', '', 'g')) = lower(regexp_replace(s.modello, '^\s+|\s+$', '', 'g'))"""
+
+LATE_SPEC_BACKFILL = f"""
+WITH {_JOINED.strip()},
+latest AS (
+  SELECT * FROM spec_updates u WHERE published_at = (
+    SELECT MAX(published_at) FROM spec_updates x WHERE x.id = u.id AND x.marca = u.marca AND x.modello = u.modello)
+),
+filled AS (
+  SELECT j.* EXCLUDE (potenza_cv, prezzo_base_eur, matched),
+         CASE WHEN matched THEN j.potenza_cv ELSE l.potenza_cv END AS potenza_cv,
+         CASE WHEN matched THEN j.prezzo_base_eur ELSE l.prezzo_base_eur END AS prezzo_base_eur,
+         l.published_at AS spec_published_at
+  FROM joined j LEFT JOIN latest l ON NOT matched AND j.id = l.id AND j.marca = l.marca AND j.modello = l.modello
+  WHERE j.id IS NOT NULL AND j.marca IS NOT NULL
+)
+SELECT {_RECORD}, source_file, landed_at, potenza_cv, prezzo_base_eur,
+       CASE WHEN potenza_cv <= 100 THEN 'Lenta' WHEN potenza_cv <= 200 THEN 'Media' ELSE 'Veloce' END AS classe_potenza,
+       spec_published_at
+FROM filled"""

@@ -79,6 +79,7 @@ POWERTRAIN = "tipo_di_alimentazione"
 ZERO_EMISSION = "zero_emissioni"
 POWER_CLASS = "classe_potenza"
 STAMP = "ingested_at"
+ADDED = [*SPEC_VALUES, POWERTRAIN, ZERO_EMISSION, POWER_CLASS, STAMP]  # columns that silver adds to a reading
 
 BY_POWERTRAIN = Summary(
     by=(POWERTRAIN,),

@@ -2,8 +2,10 @@
 
 Each replacement writes a complete new version folder and only then points
 the catalog name at it (``ALTER TABLE ... SET LOCATION``), so a reader sees
-either the old or the new content, never a mix.  A small append-only
-version log makes the current versions recoverable in a new session.  Old
+either the old or the new content, never a mix.  Tables published together
+appear in a small append-only version log in one append; ``read_together``
+resolves several tables from it at once, so they always belong to the same
+publication.  The log also recovers the current versions in a new session.  Old
 versions are kept; removing them is a retention decision for the operator.
 """
 
@@ -69,13 +71,13 @@ class Lake:
         self.publish_versions([(name, path, description)])
 
     def publish_versions(self, versions: Sequence[tuple[str, str, str]]) -> None:
-        """Switch every name to its new version, then log all switches in one append."""
-        for name, path, description in versions:
-            self._register(name, path, description)
+        """Log all new versions in one append, which is the switch for ``read_together``, then point every name at its own."""
         rows = [(name, path.rsplit("/", 1)[-1], path, description, None) for name, path, description in versions]
         (self.spark.createDataFrame(rows, LOG_SCHEMA)
          .withColumn("published_at", F.current_timestamp())
          .coalesce(1).write.mode("append").parquet(self.log_path))
+        for name, path, description in versions:
+            self._register(name, path, description)
 
     def replace(self, df: DataFrame, name: str, description: str) -> str:
         """Replace a table's content with ``df`` and publish it atomically; return the new version's path."""
@@ -83,18 +85,18 @@ class Lake:
         self.publish(name, path, description)
         return path
 
-    def publish_many(self, tables: Sequence[tuple[str, DataFrame, str]]) -> dict[str, str]:
-        """Write several tables completely first, then switch all names together.
+    def publish_many(self, tables: Sequence[tuple[str, DataFrame, str]],
+                     ready: Sequence[tuple[str, str, str]] = ()) -> dict[str, str]:
+        """Write several tables completely first, then publish them in one step.
 
-        The switch is a handful of catalog updates after every write has
-        finished, which keeps the window in which a reader could see a new
-        silver table beside old gold tables as short as a metadata update.
+        ``ready`` lists versions (name, path, description) written before,
+        which are published in the same step.
         """
         # The writes are independent Spark jobs; submitting them from several
         # threads lets the scheduler run them side by side.
         with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
             paths = list(pool.map(lambda t: self.write_version(t[1], t[0]), tables))
-        staged = [(name, path, description) for (name, _, description), path in zip(tables, paths)]
+        staged = [*ready, *[(name, path, description) for (name, _, description), path in zip(tables, paths)]]
         self.publish_versions(staged)
         return {name: path for name, path, _ in staged}
 
@@ -127,6 +129,13 @@ class Lake:
         """Read the current version of a table by name."""
         return self.spark.read.table(self.qualified(name))
 
+    def read_together(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Read several tables as one publication left them, never one table newer than another."""
+        log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).where(F.col("table_name").isin(list(names)))
+        current = log.groupBy("table_name").agg(F.max_by("path", F.struct("published_at", "version")).alias("path")).collect()
+        paths = {r["table_name"]: r["path"] for r in current}
+        return {name: self.spark.read.parquet(paths[name]) for name in names}
+
     def path_of(self, name: str) -> str:
         """Storage path of the current version of a table."""
         rows = (self.spark.read.parquet(self.log_path).where(F.col("table_name") == name)

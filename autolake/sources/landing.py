@@ -80,18 +80,19 @@ def split_lines(files: DataFrame, keep_blank: bool = False) -> DataFrame:
     return lines
 
 
-def parse_records(lines: DataFrame, fields: Mapping[str, str], keep_line: bool = True) -> DataFrame:
+def parse_records(lines: DataFrame, fields: Mapping[str, str], keep_line: bool = True,
+                  columns: Mapping[str, str] | None = None) -> DataFrame:
     """Parse each line as one JSON object into typed top-level fields.
 
     ``fields`` maps exact JSON keys to ``bigint``, ``double`` or ``string``.
     Numbers may come as JSON numbers or decimal strings; ``bigint`` takes
-    only integral values.  A line that is not exactly one JSON object gives
+    only integral values.  ``columns`` renames fields.  A line that is not exactly one JSON object gives
     null in every field.  Unknown keys are ignored.  With ``keep_line`` the
     text is kept as ``raw_line`` so fields discovered later can be recovered.
     """
     parsed = lines.withColumn("_obj", json_object("line"))
     cols = [F.col(c) for c in ("source_file", "line_no", "landed_at")]
-    cols += [typed_field("_obj", name, kind).alias(name) for name, kind in fields.items()]
+    cols += [typed_field("_obj", name, kind).alias((columns or {}).get(name, name)) for name, kind in fields.items()]
     if keep_line:
         cols.append(F.col("line").alias("raw_line"))
     return parsed.select(*cols)

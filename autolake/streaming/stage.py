@@ -38,15 +38,11 @@ COMMIT_SCHEMA = "attempt string, committed_at timestamp, n_checked bigint, n_pas
 COMPACTION_SCHEMA = "upto int, path string, committed_at timestamp"
 
 
-class SimulatedCrash(RuntimeError):
-    """Raised on purpose after a batch is written and before Spark records it done."""
-
-
 class MicroBatchStage:
     def __init__(self, spark: SparkSession, root: str, check: Callable[[DataFrame], DataFrame],
                  rules: Sequence[Rule], stamp_col: str | None = "ingested_at",
                  summaries: Mapping[str, Summary] | None = None, lake: Lake | None = None,
-                 descriptions: Mapping[str, str] | None = None, crash_after_batch: int | None = None,
+                 descriptions: Mapping[str, str] | None = None,
                  table_name: str | None = None, compact_every: int = 100):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -56,10 +52,8 @@ class MicroBatchStage:
         self.summaries = dict(summaries or {})
         self.lake = lake
         self.descriptions = dict(descriptions or {})
-        self.crash_after_batch = crash_after_batch
         self.table_name = table_name
         self.compact_every = compact_every
-        self._crashed = False
         self._compactions: dict[str, object] = {}
 
     # ------------------------------------------------------------ locations
@@ -105,18 +99,19 @@ class MicroBatchStage:
                 list(pool.map(write_partial, self.summaries.items()))
         (metrics_rows(self.spark, self.rules, totals).coalesce(1)
          .write.parquet(self._dir("metrics", batch_id, attempt)))
-        commit = [(attempt, None, int(totals["n_checked"]), int(totals["n_passed"]))]
-        (self.spark.createDataFrame(commit, COMMIT_SCHEMA).withColumn("committed_at", F.current_timestamp())
-         .coalesce(1).write.mode("append").parquet(self._dir("commits", batch_id)))
-        if self.crash_after_batch == batch_id and not self._crashed:
-            self._crashed = True
-            raise SimulatedCrash(f"stopped after writing batch {batch_id}")
+        self._commit(batch_id, attempt, totals)
         self._register(passed.schema)
         if self.summaries and (batch_id + 1) % self.compact_every == 0:
             for name in self.summaries:
                 self._compact(name, batch_id)
         self._publish_gold()
 
+    def _commit(self, batch_id: int, attempt: str, totals: dict) -> None:
+        """Make a completely written attempt visible."""
+        commit = [(attempt, None, int(totals["n_checked"]), int(totals["n_passed"]))]
+        (self.spark.createDataFrame(commit, COMMIT_SCHEMA).withColumn("committed_at", F.current_timestamp())
+         .coalesce(1).write.mode("append").parquet(self._dir("commits", batch_id)))
+
     # ------------------------------------------------------------- readers
     def commits(self) -> DataFrame:
         """The first committed attempt of every batch."""

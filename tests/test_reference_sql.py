@@ -37,6 +37,10 @@ CASES = {
     "event_quality_metrics": (EV.event_quality_metrics, S.EVENT_QUALITY_METRICS, False),
     "silver_vehicles": (J.silver_vehicles, S.SILVER_VEHICLES, False),
     "plausibility_audit": (J.plausibility_audit, S.PLAUSIBILITY_AUDIT, False),
+    "spec_history": (J.spec_history, S.SPEC_HISTORY, False),
+    "rejected_readings": (J.rejected_readings, S.REJECTED_READINGS, False),
+    "near_spec_matches": (J.near_spec_matches, S.NEAR_SPEC_MATCHES, False),
+    "late_spec_backfill": (J.late_spec_backfill, S.LATE_SPEC_BACKFILL, False),
     "landing_file_profile": (J.landing_file_profile, S.LANDING_FILE_PROFILE, False),
 }
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from autolake.operators.summary import summarize
 from autolake.plans import vehicles as V
 from autolake.plans.pipeline import CORE_FIELDS
-from autolake.streaming.ingest import IngestPaths, read_bronze, run_ingest
+from autolake.sources.schema_store import SchemaStore
+from autolake.streaming.ingest import IngestPaths, read_bronze, run_ingest, start_ingest
 from autolake.streaming.stage import MicroBatchStage
 
 
@@ -69,10 +70,24 @@ def test_run_total_sums_every_batch(spark, paths):
     assert (run.n_rows, run.n_batches) == (6, 3)
 
 
-def _stage(spark, root, specs, crash=None, lake=None, compact_every=100):
-    return MicroBatchStage(spark, root, lambda b: V.checked_rows(b, specs), V.SILVER_RULES, V.STAMP,
+class StopsBeforeCommit(MicroBatchStage):
+    def _commit(self, batch_id, attempt, totals):
+        if batch_id == 1:
+            raise RuntimeError("stopped on purpose")
+        super()._commit(batch_id, attempt, totals)
+
+
+class StopsAfterCommit(MicroBatchStage):
+    def _commit(self, batch_id, attempt, totals):
+        super()._commit(batch_id, attempt, totals)
+        if batch_id == 1:
+            raise RuntimeError("stopped on purpose")
+
+
+def _stage(spark, root, specs, kind=MicroBatchStage, lake=None, compact_every=100):
+    return kind(spark, root, lambda b: V.checked_rows(b, specs), V.SILVER_RULES, V.STAMP,
                            summaries=V.GOLD_REPORTS if lake else None, lake=lake,
-                           descriptions=V.DESCRIPTIONS, crash_after_batch=crash,
+                           descriptions=V.DESCRIPTIONS,
                            table_name=V.SILVER if lake else None, compact_every=compact_every)
 
 
@@ -93,14 +108,15 @@ def _specs(spark):
                                  "id bigint, marca string, modello string, potenza_cv double, prezzo_base_eur double")
 
 
-def test_stage_exactly_once_after_crash(spark, scratch):
+@pytest.mark.parametrize("kind", [StopsBeforeCommit, StopsAfterCommit])
+def test_stage_exactly_once_after_crash(spark, scratch, kind):
     from pyspark.errors import StreamingQueryException
     folder, base = _readings_folder(spark, scratch)
     specs = _specs(spark)
     def stream():
         return spark.readStream.schema(base.schema).option("maxFilesPerTrigger", 1).parquet(folder)
     with pytest.raises(StreamingQueryException):
-        _stage(spark, f"{scratch}/silver", specs, crash=1).drain(stream(), f"{scratch}/ck")
+        _stage(spark, f"{scratch}/silver", specs, kind).drain(stream(), f"{scratch}/ck")
     stage = _stage(spark, f"{scratch}/silver", specs)
     stage.drain(stream(), f"{scratch}/ck")
     expected = V.silver(V.with_reading_fields(base), specs).drop(V.STAMP)
@@ -144,3 +160,28 @@ def test_bronze_independent_of_runs(spark, scratch, split):
                   for r in read_bronze(spark, paths).collect())
     assert rows == [(0, 2, None, None, None), (1, 1, "Aster", None, None), (2, 2, "B", None, "5"),
                     (3, 1, "Aster", "Blu", None), (5, 1, "Aster", "Rosso", "x")]
+
+
+def test_late_file_and_odd_keys(spark, paths):
+    """Made-up records whose keys are no plain column names, in a first and a later run."""
+    odd = {"l'anno": 1, "a`b": "x", "Marca": "other", "source_file": "mine", "a.b": "dot", 'q"?[0]': "q", "": "empty", "d\\e": "slash"}
+    _write(paths.landing, "2026/03/01/a.json", [_rec(1, **odd)])
+    run_ingest(spark, paths, CORE_FIELDS)
+    _write(paths.landing, "2026/02/01/late.json", [_rec(2, **odd)])
+    old = time.time() - 40 * 86400
+    os.utime(os.path.join(paths.landing, "2026/02/01/late.json"), (old, old))
+    second = run_ingest(spark, paths, CORE_FIELDS)
+    assert second.n_rows == 1 and set(odd) <= set(second.fields)
+    columns = {k: f.column for k, f in SchemaStore(spark, paths.schema).fields().items()}
+    rows = [r.asDict() for r in read_bronze(spark, paths).orderBy("id").collect()]
+    assert [r["marca"] for r in rows] == ["Aster", "Aster"]
+    for row in rows:
+        assert {k: row[columns[k]] for k in odd} == {k: str(v) for k, v in odd.items()}
+
+
+def test_keys_of_an_unfinished_run_are_found_later(spark, paths):
+    _write(paths.landing, "2026/03/01/a.json", [_rec(1, colore="Blu")])
+    start_ingest(spark, paths, CORE_FIELDS)[0].awaitTermination()  # stops before its keys are looked at
+    _write(paths.landing, "2026/03/02/b.json", [_rec(2)])
+    run_ingest(spark, paths, CORE_FIELDS)
+    assert {r["id"]: r["colore"] for r in read_bronze(spark, paths).collect()} == {1: "Blu", 2: None}
