@@ -4,33 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from autolake.llm.frames import MembershipFilter, stored
 
-CUT_EVERY = 2  # a chunk ends after one in so many lines, from its second line on
+#: Where a line ends: at a line break, and after a punctuation mark, since passages are also pasted into running text.
+LINE_END = r"(?<=\n|[.!?,;:]\x20)"
+LEAST_CHUNK = 30      # bytes; shorter chunks are common phrases
+LEAST_PASSAGE = 150   # bytes; neighbouring chunks that are shorter together stay: single lines that many texts share
+CUT_MOST = 4          # a cut comes before all but one in so many lines
 
 
-def _chunks(lines: Column) -> Column:
-    """Cut lines into chunks where a hash of two neighbouring lines says so.
+def _cuts(lines: Column) -> Column:
+    """Cut before most lines, chosen by a hash of the line that follows, and at both ends.
 
-    Cuts depend only on the lines around them, so a passage that starts at another line
-    of another document is cut at the same places.  Returns (first, size) of each chunk.
+    A cut depends only on the line after it, so a passage is cut at the same places
+    wherever it stands.  Chunks span two gaps between cuts: each has at least two lines
+    and overlaps the next one.
     """
-    hashes = F.transform(lines, lambda x: F.xxhash64(x))
-    last = F.size(lines)
-    pairs = F.zip_with(hashes, F.slice(hashes, 2, F.greatest(last - 1, F.lit(0))), lambda a, b: F.xxhash64(a, b))
-    ends = F.filter(F.transform(pairs, lambda h, i: F.when((F.pmod(h, F.lit(CUT_EVERY)) == 0) & (i < last - 2), i + 2)), lambda e: e.isNotNull())
-    ends = F.concat(ends, F.array(last))
-    return F.transform(ends, lambda end, i: F.struct(
-        F.when(i == 0, F.lit(0)).otherwise(F.element_at(ends, F.greatest(i, F.lit(1)))).alias("first"), end.alias("end")))
+    cuts = F.filter(F.transform(lines, lambda x, i: F.when((i == 0) | (F.pmod(F.xxhash64(x), F.lit(CUT_MOST)) != 0), i)), lambda i: i.isNotNull())
+    return F.concat(cuts, F.array(F.size(lines)))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every chunk of two or more lines that an earlier place already holds.
 
-    Chunks are counted by hash first.  Only chunks whose hash occurs again are compared
-    by their bytes; of equal ones the first stays, by id and then by place.  Single-line
-    chunks and chunks of blank lines always stay.
+    Lines end at line breaks and after punctuation marks.  Chunks are counted by hash
+    first.  Only chunks whose hash occurs again are compared by their bytes; of equal
+    ones the first stays, by id and then by place, so every removed line is still there
+    at an earlier place.  Passages of fewer than ``LEAST_PASSAGE`` bytes always stay.
 
     Returns all input columns with the remaining text, and ``removed_lines``, which
     replaces a column of that name.  Missing texts stay missing.  Rows that repeat an id
@@ -38,27 +40,41 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     text = F.col(text_col)
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
-    lines = F.split("text", "\n", -1)
-    cut = rows.where(F.instr("text", "\n") > 0).select("id", "text_hash", lines.alias("lines")).withColumn("chunk", F.explode(_chunks(F.col("lines"))))
-    size = F.col("chunk.end") - F.col("chunk.first")
-    passage = F.array_join(F.slice("lines", F.col("chunk.first") + 1, size), "\n")
-    cut = cut.where(size > 1).select("id", "text_hash", F.col("chunk.first").alias("first"), F.col("chunk.end").alias("end"), passage.alias("passage"))
-    cut = cut.where(F.trim("passage", F.lit(" \n\r\t")) != "")
+    lines = F.split("text", LINE_END, -1)
+    cut = rows.where(F.octet_length("text") >= LEAST_PASSAGE).select("id", "text_hash", lines.alias("lines")).withColumn("cuts", _cuts(F.col("lines")))
+    ends = F.slice("cuts", F.lit(3), F.size("cuts"))
+    chunks = F.filter(F.zip_with("cuts", ends, lambda a, b: F.struct(a.alias("first"), b.alias("end"))), lambda c: c["end"].isNotNull())
+    passages = F.transform(chunks, lambda c: F.struct(
+        c["first"].alias("first"), c["end"].alias("end"), F.array_join(F.slice("lines", c["first"] + 1, c["end"] - c["first"]), "").alias("passage")))
+    cut = cut.select("id", "text_hash", F.inline(passages))
+    cut = cut.where(F.octet_length(F.trim("passage", F.lit(" \n\r\t"))) >= LEAST_CHUNK)
 
     repeated = cut.groupBy(F.xxhash64("passage").alias("hash")).count().where("count > 1")
     likely = MembershipFilter(repeated, ["hash"]).mark(cut, [F.xxhash64("passage")], "again").where("again").drop("again")
     likely = stored(likely, "passages")
-    place = F.struct("id", "text_hash", "first")
+    place = F.struct("id", "text_hash", "first", "end")
     origin = likely.groupBy(F.col("passage").alias("same")).agg(F.min(place).alias("origin"), F.count("*").alias("places")).where("places > 1")
-    later = likely.join(origin, F.col("passage") == F.col("same")).where(~place.eqNullSafe(F.col("origin")))
-    later = stored(later.groupBy(F.col("id").alias("of_id"), F.col("text_hash").alias("of_hash"))
-                   .agg(F.collect_set(F.struct("first", "end")).alias("removed")), "removed_passages")
+    # A chunk that overlaps the one that stays, as in a text that repeats itself, stays with it.
+    origin_too = (F.col("id").eqNullSafe(F.col("origin.id")) & (F.col("text_hash") == F.col("origin.text_hash"))
+                  & (F.col("first") < F.col("origin.end")))
+    later = likely.join(origin, F.col("passage") == F.col("same")).where(~origin_too)
+    # Chunks that overlap or touch make up one passage.
+    in_text = Window.partitionBy("id", "text_hash").orderBy("first", "end")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    later = later.select("id", "text_hash", "first", "end", F.when(F.col("first") <= reached, 0).otherwise(1).alias("new"))
+    runs = later.withColumn("run", F.sum("new").over(in_text)).groupBy("id", "text_hash", "run").agg(F.min("first").alias("first"), F.max("end").alias("end"))
+    later = stored(runs.groupBy(F.col("id").alias("of_id"), F.col("text_hash").alias("of_hash"))
+                   .agg(F.collect_list(F.struct("first", "end")).alias("removed")), "removed_passages")
 
     marked = MembershipFilter(later, ["of_id", "of_hash"]).mark(rows, [F.col("id"), F.col("text_hash")], "changed")
     changed = marked.where("changed").join(later, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")), "left")
-    gone = F.coalesce(F.flatten(F.transform("removed", lambda c: F.sequence(c["first"], c["end"] - 1))), F.array().cast("array<int>"))
-    remaining = F.array_join(F.filter(F.transform(lines, lambda x, i: F.when(~F.array_contains("gone", i), x)), lambda x: x.isNotNull()), "\n")
-    changed = changed.withColumn("gone", gone).select("row", F.when(F.size("gone") > 0, remaining).otherwise(F.col("text")).alias("left_text"), F.size("gone").alias("n_gone"))
+    changed = changed.select("row", "text", "removed", lines.alias("lines"))
+    long = F.filter("removed", lambda c: F.octet_length(F.array_join(F.slice("lines", c["first"] + 1, c["end"] - c["first"]), "")) >= LEAST_PASSAGE)
+    changed = changed.withColumn("gone", F.flatten(F.transform(long, lambda c: F.sequence(c["first"], c["end"] - 1))))
+    changed = changed.withColumn("left", F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone"))
+    remaining = F.array_join(F.transform("left", lambda i: F.get("lines", i)), "")
+    changed = changed.select("row", F.when(F.col("removed").isNotNull(), remaining).otherwise(F.col("text")).alias("left_text"),
+                             F.coalesce(F.size("lines") - F.size("left"), F.lit(0)).alias("n_gone"))
     whole = marked.where("not changed").select("row", F.col("text").alias("left_text"), F.lit(0).alias("n_gone"))
     both = changed.union(whole)
     columns = [F.col("left_text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"]

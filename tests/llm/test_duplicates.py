@@ -123,10 +123,29 @@ def test_repeated_passages_go_but_for_the_first(spark):
 
 def test_kept_passages_still_cover_every_line(spark, odd_texts):
     docs = spark.createDataFrame(list(odd_texts.items()), "doc_id long, text string")
-    before = {line for t in odd_texts.values() if t for line in t.split("\n")}
+    lines = lambda texts: {line for t in texts if t for line in re.split(r"(?<=\n)|(?<=[.!?,;:] )", t)} | {""}
     after = remove_repeated_passages(docs).collect()
     assert len(after) == len(odd_texts)
-    assert {line for r in after if r.text for line in r.text.split("\n")} | {""} == before | {""}
+    assert lines(r.text for r in after) == lines(odd_texts.values())
+
+
+def test_passages_in_running_text(spark):
+    """A passage pasted between other sentences goes; a short line that many texts share stays."""
+    rng = random.Random(4)
+
+    def sentences(n):
+        return [" ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(7)) + ". " for _ in range(n)]
+
+    passage, common = "".join(sentences(9)), "All texts of this kind end with this one line.\n"
+    texts = ["".join(sentences(3)) + f"own words {i} " + passage + f"more {i} " + "".join(sentences(2)) + common for i in range(8)]
+    clean = ["".join(sentences(6)) + common for _ in range(8)]
+    again = "".join(sentences(4)) * 6
+    rows = {r.doc_id: r.text for r in remove_repeated_passages(frame(spark, texts + clean + [again])).collect()}
+    assert [rows[i] for i in range(8, 16)] == clean and rows[0] == texts[0]
+    for i in range(1, 8):
+        assert len(texts[i]) - len(rows[i]) > len(passage) / 3
+        assert rows[i].endswith(common) and f"own words {i} " in rows[i] and f"more {i} " in rows[i]
+    assert again[:len(again) // 6] in rows[16] and len(rows[16]) < len(again) / 2
 
 
 def test_digest_job(spark, data_dir):
