@@ -47,7 +47,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     passages = F.transform(chunks, lambda c: F.struct(
         c["first"].alias("first"), c["end"].alias("end"), F.array_join(F.slice("lines", c["first"] + 1, c["end"] - c["first"]), "").alias("passage")))
     cut = cut.select("id", "text_hash", F.inline(passages))
-    cut = cut.where(F.octet_length(F.trim("passage", F.lit(" \n\r\t"))) >= LEAST_CHUNK)
+    cut = cut.where(F.octet_length("passage") >= LEAST_CHUNK)
 
     repeated = cut.groupBy(F.xxhash64("passage").alias("hash")).count().where("count > 1")
     likely = MembershipFilter(repeated, ["hash"]).mark(cut, [F.xxhash64("passage")], "again").where("again").drop("again")
