@@ -103,7 +103,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, length: int = 2048, en
     it), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (position there) and
     ``ids`` (little-endian unsigned 32-bit numbers).  Only the last sequence can be
     shorter.  A missing or empty text is just the end token.  Missing sources form one
-    queue, and repeated rows are separate documents.
+    queue, and repeated rows are separate documents, each at a random place of its own.
     """
     vocabulary = read_vocabulary(vocabulary_path)
     kind = "<u2" if max(vocabulary.values()) < 1 << 16 and end_id < 1 << 16 else "<u4"
@@ -113,8 +113,11 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, length: int = 2048, en
     tokens = rows.mapInArrow(_tokenizer(shared, kind, end_id), f"id {id_kind}, source string, doc_tokens long, ids binary")
     tokens = stored(tokens.withColumn("row_no", F.monotonically_increasing_id()), "tokens")
 
-    lengths = tokens.select("row_no", "source", "doc_tokens", uniform(F.lit(seed), "id", "doc_tokens").alias("spread"))
-    n_rows = lengths.count()
+    # Copies of a document are numbered, so that each gets a place of its own.
+    copy = F.row_number().over(Window.partitionBy("id", "doc_tokens").orderBy("row_no"))
+    lengths = tokens.select("row_no", "source", "id", "doc_tokens", copy.alias("copy"))
+    lengths = lengths.select("row_no", "source", "doc_tokens", uniform(F.lit(seed), "id", "doc_tokens", "copy").alias("spread"))
+    n_rows = tokens.count()
     totals = lengths.groupBy("source").agg(F.sum("doc_tokens").alias("source_tokens"))
     all_sources = Window.partitionBy()
     target = F.col("source_tokens") / F.sum("source_tokens").over(all_sources)

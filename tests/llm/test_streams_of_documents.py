@@ -149,6 +149,15 @@ def test_every_window_holds_the_mixture(spark):
             assert abs(seen[window, "small"] / 2560 - share) < 0.03
 
 
+def test_copies_of_a_document_lie_apart(spark):
+    docs = spark.createDataFrame([(i // 3, "a b c d e f g", "one") for i in range(3000)], "doc_id long, text string, source string")
+    places = defaultdict(list)
+    for r in pack_documents(docs, VOCABULARY, 64).where("start = 0").collect():
+        places[r.id].append(r.sequence_id * 64 + r.offset)
+    gaps = [b - a for p in places.values() for a, b in zip(sorted(p), sorted(p)[1:])]
+    assert len(gaps) == 2000 and sum(g < 240 for g in gaps) < 0.1 * len(gaps)  # 240 tokens: 1 % of all
+
+
 def test_checksum_job(spark, data_dir):
     from autolake.llm.jobs import packed_sequences
     folder = os.path.join(data_dir, "sf0.001")
