@@ -57,16 +57,18 @@ def _listed(spans: Column) -> Column:
 def _linked(found: DataFrame) -> DataFrame:
     """The weak spans of each text that have complementary parts within their scope.
 
-    Parts are put into bins of one scope's length, so each meets only its neighbours:
-    spans of a kind never overlap, which bounds how many lie within a scope.
+    Parts are put into all bins of one scope's length that they touch, however long they
+    are, so each meets only its neighbours: spans of a kind never overlap, which bounds how
+    many lie within a scope.
     """
     parts = F.array(*[F.lit({**BASE_PARTS, **{k: v[1] for k, v in WEAK.items()}}[k]) for k in KINDS])
     every = found.select("id", "text_hash", F.explode(F.concat("base", "weak")).alias("span")).distinct()
     every = every.select("id", "text_hash", "span", parts[F.col("span.rank")].alias("part"))
-    weak = every.where(F.col("span.rank") >= len(BASE)).withColumn("bin", F.floor(F.col("span.start") / SCOPE))
+    bins = lambda start, end: F.explode(F.sequence(F.floor(start / SCOPE), F.floor(end / SCOPE)))
+    weak = every.where(F.col("span.rank") >= len(BASE)).withColumn("bin", bins(F.col("span.start"), F.col("span.end")))
     near = every.select(
         F.col("id").alias("other_id"), F.col("text_hash").alias("other_hash"), F.col("span").alias("other"), F.col("part").alias("other_part"),
-        F.explode(F.sequence(F.floor((F.col("span.start") - 3 * SCOPE) / SCOPE), F.floor((F.col("span.end") + SCOPE) / SCOPE))).alias("other_bin"))
+        bins(F.col("span.start") - SCOPE, F.col("span.end") + SCOPE).alias("other_bin"))
     close = ((F.col("other.start") <= F.col("span.end") + SCOPE) & (F.col("other.end") >= F.col("span.start") - SCOPE))
     overlap = (F.col("other.rank") < len(BASE)) & (F.col("other.start") < F.col("span.end")) & (F.col("other.end") > F.col("span.start"))
     has = lambda part: F.max((F.col("other_part") == part) & (F.col("other") != F.col("span"))).alias(f"has_{part}")
