@@ -71,7 +71,7 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each tokenized document lies in the training sequences."""
-    pieces = pack_documents(documents(spark, tables_dir), vocabulary("byte_bpe_50k.json"), SEQUENCE_TOKENS)
+    pieces = pack_documents(documents(spark, tables_dir), vocabulary("byte_bpe_50k.json"), SEQUENCE_TOKENS, encode_special_tokens=False)
     return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -36,6 +36,12 @@ def read_vocabulary(path: str) -> dict[bytes, int]:
     return {bytes(alphabet[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
 
 
+def read_special_tokens(path: str) -> dict[str, int]:
+    """Text and id of the special tokens of a vocabulary file."""
+    with open(path, encoding="utf-8") as file:
+        return {t["content"]: t["id"] for t in json.load(file).get("added_tokens", [])}
+
+
 class _WordIds(dict):
     """Ids of a word as bytes; remembers the words seen last."""
 
@@ -51,15 +57,23 @@ class _WordIds(dict):
         return ids
 
 
-def _tokenizer(vocabulary, kind: str, end_id: int):
+def _tokenizer(vocabulary, special: dict[str, int], kind: str, end_id: int):
     split = regex.compile(SPLIT).findall
     end = np.array([end_id], dtype=kind).tobytes()
+    special_ids = {token: np.array([i], dtype=kind).tobytes() for token, i in special.items()}
+    longest_first = "|".join(map(regex.escape, sorted(special, key=len, reverse=True)))
+    # Every second part is a special token.
+    parts = regex.compile(f"({longest_first})").split if special else lambda text: [text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _WordIds(vocabulary.value, kind)
         width = len(end)
+
+        def encode(text: str) -> bytes:
+            return b"".join(special_ids[part] if i % 2 else b"".join(map(words.__getitem__, split(part))) for i, part in enumerate(parts(text)))
+
         for batch in batches:
-            ids = [b"".join(map(words.__getitem__, split(x.as_py() or ""))) + end for x in batch.column("text")]
+            ids = [encode(x.as_py() or "") + end for x in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("source"), pa.array([len(x) // width for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                 names=["id", "source", "doc_tokens", "ids"])
@@ -86,7 +100,7 @@ def _cutter(length: int, kind: str):
 
 
 def pack_documents(docs: DataFrame, vocabulary_path: str, length: int = 2048, end_id: int = 1, shares: dict[str, float] | None = None,
-                   id_col: str = "doc_id", text_col: str = "text", seed: int = 5) -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", seed: int = 5, encode_special_tokens: bool = True) -> DataFrame:
     """Tokenize all documents and cut them into sequences of ``length`` tokens, filled to the last token.
 
     Each source is a queue of documents in random order.  The queue that lags furthest
@@ -99,6 +113,10 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, length: int = 2048, en
     not listed, it is their share of all tokens, which keeps the mixture even to the
     end.  With other shares the sources that last longest fill the end.
 
+    A special token of the vocabulary that stands in a text, such as ``<|endoftext|>``, is
+    spelled out like other text, or becomes its own id if ``encode_special_tokens`` is
+    false.  The setting of that name in the tokenizers package does the same.
+
     Returns one row for each piece: ``id``, ``start`` (tokens of the document before
     it), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (position there) and
     ``ids`` (little-endian unsigned 32-bit numbers).  Only the last sequence can be
@@ -106,11 +124,12 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, length: int = 2048, en
     queue, and repeated rows are separate documents, each at a random place of its own.
     """
     vocabulary = read_vocabulary(vocabulary_path)
-    kind = "<u2" if max(vocabulary.values()) < 1 << 16 and end_id < 1 << 16 else "<u4"
+    special = {} if encode_special_tokens else read_special_tokens(vocabulary_path)
+    kind = "<u2" if max(*vocabulary.values(), *special.values(), end_id) < 1 << 16 else "<u4"
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.concat(F.lit("."), F.col("source").cast("string")), F.lit("")).alias("source"), F.col(text_col).alias("text"))
     id_kind = dict(rows.dtypes)["id"]
-    tokens = rows.mapInArrow(_tokenizer(shared, kind, end_id), f"id {id_kind}, source string, doc_tokens long, ids binary")
+    tokens = rows.mapInArrow(_tokenizer(shared, special, kind, end_id), f"id {id_kind}, source string, doc_tokens long, ids binary")
     tokens = stored(tokens.withColumn("row_no", F.monotonically_increasing_id()), "tokens")
 
     # Copies of a document are numbered, so that each gets a place of its own.

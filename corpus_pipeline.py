@@ -59,7 +59,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenize the documents and cut them into training sequences that hold the mixture throughout."""
-    return pack_documents(docs, vocabulary("byte_bpe_50k.json"), SEQUENCE_TOKENS).withColumnRenamed("id", "doc_id")
+    return pack_documents(docs, vocabulary("byte_bpe_50k.json"), SEQUENCE_TOKENS, encode_special_tokens=False).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

@@ -166,3 +166,15 @@ def test_checksum_job(spark, data_dir):
     for r in packed_sequences(spark, folder).limit(50).collect():
         ids = (tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids + [1])[r.start:r.start + r.length]
         assert r.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+def test_special_tokens_in_texts_keep_their_ids(spark, scratch):
+    from autolake.llm.jobs import packed_sequences
+    from corpus_pipeline import pack
+    # Made-up texts with a marker that scraped pages can hold.
+    texts = ["before <|endoftext|> after", "<|endoftext|><|endoftext|>  x \n", "a  <|endoftext|>", "<|endoftext", "don't"]
+    spark.createDataFrame([(i, t, "web") for i, t in enumerate(texts)], "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    expected = {i: np.array(tokenizer.encode(t, add_special_tokens=False).ids + [1], "<u4").tobytes() for i, t in enumerate(texts)}
+    assert {r.doc_id: bytes(r.ids) for r in pack(spark, spark.read.parquet(f"{scratch}/documents.parquet"), scratch).collect()} == expected
+    assert {r.doc_id: r.ids_crc32 for r in packed_sequences(spark, scratch).collect()} == {i: zlib.crc32(x) for i, x in expected.items()}
