@@ -86,8 +86,10 @@ def cutoffs(measured: DataFrame, reach: float = 3.0, least_docs: int = 30) -> Da
     Every task summarises its documents in small mergeable quantile sketches; merging
     them gives each group's quartiles without a sort or a shuffle of documents.  The
     cutoff lies ``reach`` interquartile ranges above the upper quartile, and at least
-    the distance in ``MEASURES`` above the median.  Groups of fewer than ``least_docs``
-    documents take the merged sketches of all groups of their language.
+    the distance in ``MEASURES`` above the median.  Both are taken from the lower half, as
+    if values spread evenly around the median, so the cutoff holds until half of a group
+    is poor.  Groups of fewer than ``least_docs`` documents take the merged sketches of
+    all groups of their language.
     """
     measures = list(MEASURES)
     sketches = measured.groupBy("lang", "source").agg(
@@ -98,8 +100,8 @@ def cutoffs(measured: DataFrame, reach: float = 3.0, least_docs: int = 30) -> Da
 
     def cutoff(name: str) -> Column:
         sketch = F.when(F.col("n_docs") >= least_docs, F.col(name)).otherwise(F.col(f"all_{name}"))
-        q = [F.kll_sketch_get_quantile_double(sketch, F.lit(x)) for x in (0.25, 0.5, 0.75)]
-        return F.greatest(q[2] + reach * (q[2] - q[0]), q[1] + MEASURES[name]).alias(f"max_{name}")
+        lower, median = [F.kll_sketch_get_quantile_double(sketch, F.lit(x)) for x in (0.25, 0.5)]
+        return (median + F.greatest((1 + 2 * reach) * (median - lower), F.lit(MEASURES[name]))).alias(f"max_{name}")
 
     return joined.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *[cutoff(m) for m in measures])
 
