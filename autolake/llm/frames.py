@@ -53,6 +53,21 @@ def running_total(rows: DataFrame, group: list[str], spread: str, order: list[st
     return cut.join(offsets, [*group, "_range"]).withColumn(into, total.cast("long")).drop("_range", "_offset")
 
 
+def lookup(rows: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
+    """Left-join ``table``, which holds each key once, to ``rows``, however uneven its keys are.
+
+    Keys that hold over a thousandth of the rows are fewer than a thousand, so their part of
+    the table is broadcast and their rows stay where they are; only the others are shuffled.
+    ``rows`` is read three times and should be stored; key columns must not be null.
+    """
+    share = rows.count() / 1000
+    heavy = rows.groupBy(*key).count().where(F.col("count") > share).select(*key, F.lit(True).alias("_heavy"))
+    marked = rows.join(F.broadcast(heavy), key, "left")
+    few = table.join(F.broadcast(heavy.drop("_heavy")), key, "left_semi")
+    return (marked.where("_heavy").drop("_heavy").join(F.broadcast(few), key, "left")
+            .unionByName(marked.where("_heavy is null").drop("_heavy").join(table, key, "left")))
+
+
 class MembershipFilter:
     """A bit set over hashed keys: ``may_hold`` is true for every member and for few others.
 

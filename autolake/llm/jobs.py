@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from autolake.llm.byte_bpe import decode_ids, encode_texts
 from autolake.llm.exact_dedup import exact_duplicates
 from autolake.llm.line_dedup import remove_repeated_passages
 from autolake.llm.mixing import count_words, mix_sources
@@ -103,3 +104,10 @@ def piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the multi-line passages that an earlier document already holds."""
     return remove_repeated_passages(documents(spark, tables_dir)).select("doc_id", "text", "removed_lines")
+
+
+def encoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts of all documents, with digests of their ids and of what these decode to."""
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    coded = decode_ids(encode_texts(documents(spark, tables_dir), ranks), ranks)
+    return coded.select(F.col("id").alias("doc_id"), "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
