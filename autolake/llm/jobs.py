@@ -13,6 +13,7 @@ from autolake.llm.line_dedup import remove_repeated_passages
 from autolake.llm.mixing import count_words, mix_sources
 from autolake.llm.near_dedup import near_duplicates
 from autolake.llm.packing import pack_documents
+from autolake.llm.phrases import mine_phrases
 from autolake.llm.quality import apply_quality_rules
 from autolake.llm.secrets import find_secrets
 from autolake.llm.sharding import shard_rows
@@ -111,3 +112,8 @@ def encoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranks = vocabulary("byte_bpe_50k.tiktoken")
     coded = decode_ids(encode_texts(documents(spark, tables_dir), ranks), ranks)
     return coded.select(F.col("id").alias("doc_id"), "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return mine_phrases(documents(spark, tables_dir))

@@ -81,8 +81,11 @@ class Texts:
         return mix(out)
 
 
-def texts_of(column: pa.Array) -> Iterator[Texts]:
-    """Cut a string column into runs of texts of a few MB; missing texts are empty."""
+def texts_of(column: pa.Array, separator: np.ndarray = _SEPARATOR) -> Iterator[Texts]:
+    """Cut a string column into runs of texts of a few MB; missing texts are empty.
+
+    ``separator`` says for each byte whether it lies between words.
+    """
     column = column.cast(pa.large_string())
     if not len(column):
         return
@@ -93,12 +96,12 @@ def texts_of(column: pa.Array) -> Iterator[Texts]:
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + _BYTES_AT_ONCE, side="right")) - 1)
         last = min(last, len(column))
-        yield _split(first, data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first])
+        yield _split(first, data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first], separator)
         first = last
 
 
-def _split(first: int, data: np.ndarray, bounds: np.ndarray) -> Texts:
-    inside = np.concatenate([[False], ~_SEPARATOR[data], [False]])
+def _split(first: int, data: np.ndarray, bounds: np.ndarray, separator: np.ndarray) -> Texts:
+    inside = np.concatenate([[False], ~separator[data], [False]])
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[bounds] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
