@@ -22,7 +22,7 @@ _BETWEEN_WORDS = _PIECE_END | np.isin(np.arange(256), list(b" \t"))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _FOLD = np.uint64(0x9E3779B97F4A7C15)
-_WORDS_AT_ONCE = 4_000_000  # words that one task sums up before it hands them on
+_WORDS_AT_ONCE = 300_000    # words that one task sums up before it hands them on
 _PART_BITS = 32768          # bits of one value of bitmap_construct_agg
 
 
@@ -45,9 +45,26 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.nd
         yield list(names), *[np.concatenate([p[i] for p in parts]) for i in range(3)], [p[3] for p in parts]
 
 
-def _pairs(word: np.ndarray, lang: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word but the last: a hash of it and the next one within its language, and whether both are in one piece."""
-    return mix((word[:-1] * _FOLD + word[1:]) ^ mix(lang[:-1])), piece[:-1] == piece[1:]
+def _runs(names: list[str], word: np.ndarray, lang: np.ndarray, piece: np.ndarray, frequent: bytes, known: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For runs of one to four words from each place: a hash within the language, and whether the run can be frequent.
+
+    A run lies in one piece and both shorter runs in it can be frequent; runs of up to
+    ``known`` words are also looked up in the bit set of frequent ones.
+    """
+    bits = np.frombuffer(frequent, dtype=np.uint8)
+    key, possible = mix(word ^ mix(_language_keys(names, lang))), np.ones(len(word), dtype=bool)
+    runs = []
+    for size in range(1, LONGEST + 1):
+        if size > 1:
+            key = mix(key[:-1] * _FOLD + word[size - 1:])
+            possible = possible[:-1] & possible[1:]
+        if size == 2:
+            possible &= piece[:-1] == piece[1:]
+        if size <= known:
+            slot = key % np.uint64(8 * len(bits))
+            possible = possible & ((bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1)
+        runs.append((key, possible))
+    return runs
 
 
 def _language_keys(names: list[str], lang: np.ndarray) -> np.ndarray:
@@ -62,11 +79,14 @@ def hash_text(text: str) -> int:
     return value
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for names, word, lang, piece, _ in _words(batches):
-        pair, inside = _pairs(word, _language_keys(names, lang), piece)
-        pair, count = np.unique(pair[inside], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(count.astype(np.int64))], names=["pair", "n"])
+def _run_counter(frequent, known: int, sizes: tuple[int, ...]):
+    """Count the runs of some sizes that can be frequent."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for names, word, lang, piece, _ in _words(batches):
+            runs = _runs(names, word, lang, piece, frequent.value, known)
+            found, count = np.unique(np.concatenate([runs[i - 1][0][runs[i - 1][1]] for i in sizes]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(count.astype(np.int64))], names=["run", "n"])
+    return run
 
 
 def _spell(texts: list[tuple[int, Texts]], at: np.ndarray) -> list[str]:
@@ -80,26 +100,22 @@ def _spell(texts: list[tuple[int, Texts]], at: np.ndarray) -> list[str]:
 
 
 def _edge_counter(frequent):
-    """Count word sequences of four, cut short at the end of a piece and before the first pair that is not frequent."""
+    """Count word sequences of four, cut short at the end of a piece and before the first run that is not frequent.
+
+    Words that are not frequent themselves are only counted together.  Each frequent one is also spelled out once.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(frequent.value, dtype=np.uint8)
         for names, word, lang, piece, texts in _words(batches):
-            pair, goes_on = _pairs(word, _language_keys(names, lang), piece)
-            slot = pair % np.uint64(8 * len(bits))
-            goes_on &= (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            columns, reach = [word], np.ones(len(word), dtype=bool)
-            for step in range(1, LONGEST):
-                reach[len(word) - step:] = False
-                reach[:len(word) - step] &= goes_on[step - 1:]
-                following = np.zeros(len(word), dtype=np.uint64)
-                following[:len(word) - step] = word[step:]
-                columns.append(np.where(reach, following, np.uint64(0)))
+            columns = []
+            for i, (_, possible) in enumerate(_runs(names, word, lang, piece, frequent.value, LONGEST - 1)):
+                columns.append(np.zeros(len(word), dtype=np.uint64))
+                columns[i][:len(possible)] = np.where(possible, word[i:], np.uint64(0))
             key = mix(lang.astype(np.uint64) + np.uint64(1))
             for c in columns:
                 key = mix(key * _FOLD + c)
             _, at, count = np.unique(key, return_index=True, return_counts=True)
-            _, spelled = np.unique(word ^ mix(lang.astype(np.uint64)), return_index=True)
-            spelled.sort()
+            _, spelled = np.unique(columns[0] ^ mix(lang.astype(np.uint64)), return_index=True)
+            spelled = np.sort(spelled[columns[0][spelled] != 0])
             lang_names = pa.array(names, pa.string())
             yield pa.RecordBatch.from_arrays(
                 [lang_names.take(pa.array(lang[at])), *[pa.array(c[at].view(np.int64)) for c in columns], pa.array(count.astype(np.int64)), pa.nulls(len(at), pa.string())],
@@ -111,15 +127,22 @@ def _edge_counter(frequent):
     return run
 
 
-def _frequent_pairs(rows: DataFrame, least: int, bits: int) -> bytes:
-    """A bit set of fixed size that holds every pair with ``least`` occurrences, and few others."""
-    counts = rows.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    slot = F.col("pair").bitwiseAND(F.lit(bits - 1))  # the low bits of the hash, as its remainder
-    parts = counts.groupBy(F.shiftright(slot, 15).cast("int").alias("part")).agg(F.bitmap_construct_agg(slot % _PART_BITS).alias("bitmap")).collect()
-    found = bytearray(bits // 8)
-    for part in parts:
-        found[part["part"] * (_PART_BITS // 8):(part["part"] + 1) * (_PART_BITS // 8)] = part["bitmap"]
-    return bytes(found)
+def _frequent_runs(rows: DataFrame, least: int, bits: int) -> bytes:
+    """A bit set of fixed size that holds every run of up to three words with ``least`` occurrences, and few others.
+
+    Words and pairs are counted first; then only those runs of three whose pairs are frequent.
+    """
+    found = bytes(bits // 8)
+    for known, sizes in ((0, (1, 2)), (2, (3,))):
+        frequent = rows.sparkSession.sparkContext.broadcast(found)
+        counts = rows.mapInArrow(_run_counter(frequent, known, sizes), "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        slot = F.col("run").bitwiseAND(F.lit(bits - 1))  # the low bits of the hash, as its remainder
+        parts = counts.groupBy(F.shiftright(slot, 15).cast("int").alias("part")).agg(F.bitmap_construct_agg(slot % _PART_BITS).alias("bitmap")).collect()
+        now = np.frombuffer(found, dtype=np.uint8).copy()
+        for part in parts:
+            now[part["part"] * (_PART_BITS // 8):(part["part"] + 1) * (_PART_BITS // 8)] |= np.frombuffer(part["bitmap"], dtype=np.uint8)
+        found = now.tobytes()
+    return found
 
 
 def _passages(edges: DataFrame) -> DataFrame:
@@ -145,9 +168,9 @@ def mine_phrases(docs: DataFrame, least_count: int = 30, most: int = 2000, redun
     Texts are lower-cased (A-Z) and cut into pieces at ``. , ; : ! ?`` and line breaks.  The
     occurrences of all sequences of four words are the weighted edges between overlapping
     runs of three; a shorter phrase occurs as often as all that starts with it, sequences
-    cut short by the end of a piece included.  Sequences are also cut before a pair of words
-    with fewer than ``least_count`` occurrences, since no phrase contains one; pairs are
-    looked up in a bit set of ``filter_bits`` bits, and an overfull one only cuts less.
+    cut short by the end of a piece included.  Sequences are also cut before a run of up to three words
+    with fewer than ``least_count`` occurrences, since no phrase contains one; runs are
+    looked up in a bit set of ``filter_bits`` (a power of two) bits, and an overfull one only cuts less.
 
     A phrase of ``a`` occurrences whose parts occur ``l`` and ``r`` times scores
     2,000,000 a / (l + r), rounded down, at its weakest cut.  Phrases that make up a
@@ -159,18 +182,21 @@ def mine_phrases(docs: DataFrame, least_count: int = 30, most: int = 2000, redun
     share its number in ``passage`` and its length in ``passage_words``.
     """
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_col).alias("text"))
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(rows, least_count, filter_bits))
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_runs(rows, least_count, filter_bits))
     found = rows.mapInArrow(_edge_counter(frequent), "lang string, " + ", ".join(f"{w} long" for w in WORD_COLUMNS) + ", n long, word string")
-    edges = stored(found.groupBy("lang", *WORD_COLUMNS).agg(F.sum("n").alias("n"), F.max("word").alias("word")), "edges")
+    # Spelled words are keys of their own: a text among the results would make Spark sort the rows instead of hashing them.
+    edges = stored(found.groupBy("lang", *WORD_COLUMNS, "word").agg(F.sum("n").alias("n")), "edges")
+    names = edges.where("word is not null").groupBy("lang", F.array("w1").alias("words")).agg(F.min("word").alias("word"))
+    edges = edges.where("word is null")
 
     # What starts with a run of words: the edges out of it and the sequences that end with it.
     flows = []
     for size in range(1, LONGEST + 1):
         run = WORD_COLUMNS[:size]
-        counted = edges.where(F.col(run[-1]) != 0).groupBy("lang", *run).agg(F.sum("n").alias("n"), F.max("word").alias("word"))
-        flows.append(counted.select("lang", F.array(*run).alias("words"), "n", "word"))
+        counted = edges.where(F.col(run[-1]) != 0).groupBy("lang", *run).agg(F.sum("n").alias("n"))
+        flows.append(counted.select("lang", F.array(*run).alias("words"), "n"))
     runs = flows[0].union(flows[1]).union(flows[2]).union(flows[3])
-    totals = stored(flows[0].groupBy("lang").agg(F.sum("n").alias("all_words")), "languages")
+    totals = stored(edges.groupBy("lang").agg(F.sum("n").alias("all_words")), "languages")
     runs = stored(runs.where(F.col("n") >= least_count), "runs")
 
     size = F.size("words")
@@ -185,7 +211,7 @@ def mine_phrases(docs: DataFrame, least_count: int = 30, most: int = 2000, redun
         F.struct(F.lit(0).alias("side"), F.slice("phrase_words", F.lit(1), F.col("k")).alias("words")),
         F.struct(F.lit(1).alias("side"), F.slice("phrase_words", F.col("k") + 1, F.size("phrase_words") - F.col("k")).alias("words")))).alias("part"))
         .select("lang", "phrase_words", "a", "k", "part.side", "part.words"), "parts")
-    known = lookup(sides, runs.select("lang", "words", "n"), ["lang", "words"])
+    known = lookup(sides, runs, ["lang", "words"])
     cuts = known.groupBy("lang", "phrase_words", "a", "k").agg(*[F.max(F.when(F.col("side") == i, F.col("n"))).alias(c) for i, c in enumerate("lr")])
     cuts = cuts.withColumn("score", F.expr("cast(2000000 as decimal(7,0)) * cast(a as decimal(20,0)) div (cast(l as decimal(20,0)) + cast(r as decimal(20,0)))"))
     weakest = cuts.groupBy("lang", "phrase_words", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
@@ -195,7 +221,7 @@ def mine_phrases(docs: DataFrame, least_count: int = 30, most: int = 2000, redun
     first = weakest.select("lang", "phrase_words", "a", "cut.l", "cut.r", "cut.score").withColumn("place", F.rank().over(best)).where(F.col("place") <= most)
     first = stored(first.drop("place"), "first_phrases")
     each = stored(first.select("lang", "phrase_words", F.posexplode("phrase_words").alias("i", "single")).select("lang", "phrase_words", "i", F.array("single").alias("words")), "words")
-    spelled = lookup(each, runs.select("lang", "words", "word"), ["lang", "words"]).groupBy("lang", "phrase_words").agg(F.array_sort(F.collect_list(F.struct("i", "word"))).alias("spelled"))
+    spelled = lookup(each, names, ["lang", "words"]).groupBy("lang", "phrase_words").agg(F.array_sort(F.collect_list(F.struct("i", "word"))).alias("spelled"))
     first = first.join(spelled, ["lang", "phrase_words"]).withColumn("phrase", F.array_join(F.col("spelled.word"), " "))
     order = Window.partitionBy("lang").orderBy(F.col("score").desc(), F.col("a").desc(), "phrase")
     ranked = first.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
