@@ -14,6 +14,7 @@ from autolake.functions.columns import ascii_lower, is_blank, json_object
 from autolake.operators.enrich import MATCHED
 from autolake.operators.quality import Rule, rule_metrics
 from autolake.plans import vehicles as V
+from autolake.sources.landing import folder_date
 
 
 def spec_match_coverage(silver_rows: DataFrame) -> DataFrame:
@@ -106,14 +107,10 @@ def late_files(lines: DataFrame) -> DataFrame:
     Every line of a file shares its landing time, so one grouped pass per
     file gives both the landing date and the line count.
     """
-    parts = F.split(F.col("file_name"), "/")
-    n = F.size(parts)
-    folder = F.try_to_date(F.concat_ws("-", F.element_at(parts, n - 3), F.element_at(parts, n - 2),
-                                       F.element_at(parts, n - 1)), "yyyy-M-d")
     per_file = lines.groupBy("file_name").agg(F.max("landed_at").alias("_landed"), F.count(F.lit(1)).alias("n_lines"))
     # Calendar date in UTC whatever the session time zone: whole days since the epoch.
     landed = F.date_from_unix_date(F.floor(F.unix_micros("_landed") / F.lit(86_400_000_000)).cast("int"))
-    return (per_file.select("file_name", F.when(n >= 4, folder).alias("folder_date"),
+    return (per_file.select("file_name", folder_date(F.col("file_name")).alias("folder_date"),
                             landed.alias("landed_date"), "n_lines")
             .where(F.col("landed_date") > F.col("folder_date"))
             .select("file_name", "folder_date", "landed_date",
@@ -188,3 +185,24 @@ def report_changes(before: DataFrame, after: DataFrame, key: str, figures: list[
                 for name, side in (("before", before), ("after", after)))
     joined = old.join(new, F.col("_before").eqNullSafe(F.col("_after")), "full")
     return joined.select(F.coalesce("_before", "_after").alias(key), *[f"{c}_{side}" for c in figures for side in ("before", "after")])
+
+
+def producer_report(listing: DataFrame, bronze: DataFrame, folder_lines: DataFrame) -> DataFrame:
+    """What each producer delivered, and what of it reached bronze.
+
+    ``listing`` has a row for each file of the landing folder (``file_name``, ``producer_id``,
+    ``size_bytes``, ``landed_at``), ``bronze`` the ingested lines (``source_file``, ``raw_line``) and
+    ``folder_lines`` the lines as they lie in the folder (``source_file``, ``line``).  A file is missing if
+    it holds a line that is not blank and bronze has none of it.  Lines are counted per
+    file before they meet the listing, so a producer with most files costs no more.
+    """
+    ingested = bronze.groupBy(F.col("source_file").alias("file_name")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(json_object("raw_line").isNull()).alias("n_malformed"))
+    files = listing.join(ingested, "file_name", "left")
+    unseen = files.where("n_rows IS NULL").select(F.col("file_name").alias("source_file"))
+    missing = (folder_lines.where(~is_blank("line")).join(unseen, "source_file", "left_semi")
+               .select(F.col("source_file").alias("file_name"), F.lit(1).alias("missing")).distinct())
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return files.join(missing, "file_name", "left").groupBy("producer_id").agg(
+        F.count(F.lit(1)).alias("n_files"), total("size_bytes").alias("total_bytes"), total("n_rows").alias("n_rows"),
+        total("n_malformed").alias("n_malformed"), total("missing").alias("n_files_missing"), F.max("landed_at").alias("last_landed_at"))

@@ -22,9 +22,10 @@ from autolake.plans import audits as A
 from autolake.plans import vehicles as V
 from autolake.session import new_run_folder
 from autolake.sources.lake import Lake
-from autolake.sources.landing import ANY_AGE, field_profile, malformed_lines, number_kinds
+from autolake.sources.landing import ANY_AGE, field_profile, folder_date, malformed_lines, number_kinds, parse_records, rescued_values
 from autolake.sources.schema_store import SchemaStore
 from autolake.streaming.ingest import new_run_id
+from autolake.streaming.keyed import KeyedTable
 from autolake.streaming.stage import MicroBatchStage
 
 
@@ -281,6 +282,37 @@ def landing_schema_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored
 
 
+def rescued_landing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store, beside bronze, every landing value that its typed columns lose."""
+    lake = _lake(spark, "rescued")
+    lake.replace(rescued_values(landing_lines(spark, tables_dir), V.READING_FIELDS), f"{V.BRONZE_READINGS}_rescued",
+                 "Values of the landing records that the columns of bronze cannot hold, by file, line and key")
+    return lake.read(f"{V.BRONZE_READINGS}_rescued")
+
+
+# ------------------------------------------------------- keyed tables
+CURRENT_STATE = "stato_veicoli"
+FIRST_COPIES = "prove_uniche"
+
+
+def current_state_table(lake: Lake) -> KeyedTable:
+    """One row per vehicle: its record of the latest writing day, then landing time, file and line."""
+    return KeyedTable(lake, CURRENT_STATE, "Latest test record of every vehicle", ["id"],
+                      [folder_date(F.col("source_file")), F.col("landed_at"), F.col("source_file"), F.col("line_no")], last=True)
+
+
+def latest_records(lake: Lake, lines: DataFrame, checkpoint: str) -> DataFrame:
+    """Keep each vehicle's latest record current from a stream of landing lines."""
+    records = parse_records(lines, V.READING_FIELDS, keep_line=False).where("id IS NOT NULL")
+    return current_state_table(lake).drain(records, checkpoint).select(*V.RECORD_COLUMNS, "source_file", "line_no", "landed_at")
+
+
+def first_copies(lake: Lake, readings: DataFrame, checkpoint: str) -> DataFrame:
+    """Keep the first landed copy of every record of a stream, however much later the others land."""
+    table = KeyedTable(lake, FIRST_COPIES, "Test records without those sent again", V.RECORD_COLUMNS, [F.col("landed_at"), F.col("source_file")])
+    return table.drain(readings, checkpoint).select(*V.READING_COLUMNS)
+
+
 # ------------------------------------------------------ sheet versions
 CURRENT_SHEET = "specifiche_correnti"
 _SHEET_TEXT = "Specification sheet with revisions applied"

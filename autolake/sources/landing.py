@@ -10,8 +10,10 @@ limit.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,3 +153,57 @@ def number_kinds(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
                              F.col(f"_numstr_{i}").alias("n_numeric_string"),
                              F.col(f"_other_{i}").alias("n_other")))
     return kinds.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
+def folder_date(path: Column) -> Column:
+    """The date in a landing file's year/month/day folder, or null."""
+    parts = F.split(path, "/")
+    n = F.size(parts)
+    return F.when(n >= 4, F.try_to_date(F.concat_ws("-", *[F.element_at(parts, n - i) for i in (3, 2, 1)]), "yyyy-M-d"))
+
+
+_SCANNER = json.JSONDecoder(parse_int=str, parse_float=str)  # numbers of any length
+_BLANKS = " \t\n\r"
+
+
+def member_text(line: str, field: str) -> str | None:
+    """A member of the JSON object in ``line``: a string's text, or any other value as it stands in the line."""
+    def skip(at: int, marks: str) -> int:
+        while line[at] in marks:
+            at += 1
+        return at
+
+    at = skip(0, _BLANKS + "{")
+    while line[at] != "}":
+        name, at = _SCANNER.raw_decode(line, at)
+        start = skip(at, _BLANKS + ":")
+        value, at = _SCANNER.raw_decode(line, start)
+        if name == field:
+            return value if line[start] == '"' else line[start:at]
+        at = skip(at, _BLANKS + ",")
+    return None
+
+
+def rescued_values(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Every value of the landing records that typed columns for ``fields`` cannot hold.
+
+    These are values other than null under an unknown key, and those that lenient typing
+    turns into null under a ``bigint`` or ``double`` key.  One row per line and key:
+    ``source_file``, ``line_no``, ``field`` and ``value``, a string's text or any other value's
+    JSON text as it stands in the line.  Lines that are not one JSON object give none.
+    Lines are searched with built-in functions; only lost values reach Python.
+    """
+    rows = lines.select("source_file", "line_no", "line", json_object("line").alias("_obj"))
+    members = lines.sparkSession.sql(
+        "SELECT r.source_file, r.line_no, r.line, r._obj, e.key AS field, schema_of_variant(e.value) AS kind FROM {rows} r, LATERAL variant_explode(r._obj) e", rows=rows)
+    held = F.lit(False)
+    for name, kind in fields.items():
+        kept = F.lit(True) if kind == "string" else typed_field("_obj", name, kind).isNotNull()
+        held = F.when(F.col("field") == name, kept).otherwise(held)
+    lost = members.where((F.col("kind") != "VOID") & ~held)
+
+    @F.pandas_udf("string")
+    def text(line: pd.Series, field: pd.Series) -> pd.Series:
+        return pd.Series([member_text(x, y) for x, y in zip(line, field)], dtype=object)
+
+    return lost.select("source_file", "line_no", "field", text("line", "field").alias("value"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from autolake.functions.columns import DECIMAL_TEXT
+
 # CSV dialect of the sheet: RFC 4180 quoting (a quote inside a quoted field
 # is doubled), empty unquoted field = null, quoted empty field = empty text.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
@@ -30,6 +32,48 @@ def read_sheet(spark: SparkSession, path: str, types: Mapping[str, str] | None =
     return conform(raw, types)
 
 
+#: Types from the narrowest to the widest, with the pattern of their text; text takes everything.
+SHEET_TYPES = {
+    "BIGINT": r"^[+-]?[0-9]+$",
+    "DOUBLE": DECIMAL_TEXT,
+    "TIMESTAMP": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$",
+}
+
+
+def _reads_as(text: Column, data_type: str) -> Column:
+    return text.rlike(SHEET_TYPES[data_type]) & text.try_cast(data_type).isNotNull()
+
+
+def infer_types(spark: SparkSession, path: str) -> DataFrame:
+    """Infer the type of every column of a CSV sheet from all of its lines, in one pass.
+
+    A column has the first type of ``SHEET_TYPES`` that each of its fields reads wholly as,
+    and is text if there is none, so one word among numbers makes it text.  Empty fields
+    do not count; a column of nothing else is text.  Returns ``position`` (from 1),
+    ``column_name``, ``inferred_type`` and ``n_values`` (fields that are not empty).
+    """
+    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    fields = [F.when(F.col(f"`{c.replace('`', '``')}`") != "", F.col(f"`{c.replace('`', '``')}`")) for c in raw.columns]
+    # Each field is counted for the types it reads as; a type fits the column if it fits every field.
+    counts = raw.select(*[f.alias(f"f{i}") for i, f in enumerate(fields)]).agg(
+        *[F.count(f"f{i}").alias(f"n{i}") for i in range(len(fields))],
+        *[F.count_if(_reads_as(F.col(f"f{i}"), t)).alias(f"{t}{i}") for i in range(len(fields)) for t in SHEET_TYPES])
+    rows = []
+    for i, name in enumerate(raw.columns):
+        found = F.lit("STRING")
+        for t in reversed(SHEET_TYPES):
+            found = F.when((F.col(f"n{i}") > 0) & (F.col(f"{t}{i}") == F.col(f"n{i}")), F.lit(t)).otherwise(found)
+        rows.append(F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("column_name"), found.alias("inferred_type"), F.col(f"n{i}").alias("n_values")))
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def load_inferred(spark: SparkSession, path: str, types: DataFrame) -> DataFrame:
+    """Read a CSV sheet under the names and types that :func:`infer_types` found."""
+    found = types.orderBy("position").collect()  # one row for each column of the sheet
+    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path).toDF(*[str(r.position) for r in found])
+    return raw.select(*[F.col(f"`{r.position}`").try_cast(r.inferred_type).alias(r.column_name) for r in found])
+
+
 def conform(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast named columns to the given types leniently; add missing ones as typed nulls.
 

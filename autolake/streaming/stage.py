@@ -214,13 +214,54 @@ class MicroBatchStage:
         if not lake.exists(commits):
             lake.register_folder(commits, f"{self.root}/commits", f"Commit records of {name}",
                                  schema=COMMIT_SCHEMA + ", batch_id int")
-        data = ", ".join(f"p.`{f.name}`" for f in cols)
-        committed = (f"SELECT batch_id, min_by(attempt, committed_at) AS attempt "
-                     f"FROM {lake.qualified(commits)} GROUP BY batch_id")
-        description = self.descriptions.get(name, name).replace("'", "\\'")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {lake.qualified(name)} COMMENT '{description}' AS "
-                       f"SELECT {data} FROM {lake.qualified(parts)} p LEFT SEMI JOIN ({committed}) c "
-                       f"ON p.batch_id = c.batch_id AND p.attempt = c.attempt")
+        self.spark.sql(f"REFRESH TABLE {lake.qualified(commits)}")
+        self._create_view()
+
+    def _committed_sql(self, columns: str) -> str:
+        """SQL for the committed rows that no merged file holds yet."""
+        lake, name = self.lake, self.table_name
+        merged = f"{name}_merged"
+        newer = f" WHERE p.batch_id > (SELECT coalesce(max(batch_id), -1) FROM {lake.qualified(merged)})" if lake.exists(merged) else ""
+        committed = f"SELECT batch_id, min_by(attempt, committed_at) AS attempt FROM {lake.qualified(f'{name}_commits')} GROUP BY batch_id"
+        return (f"SELECT {columns} FROM {lake.qualified(f'{name}_parts')} p LEFT SEMI JOIN ({committed}) c "
+                f"ON p.batch_id = c.batch_id AND p.attempt = c.attempt{newer}")
+
+    def _all_rows_sql(self, with_batch: bool = False) -> str:
+        lake, name = self.lake, self.table_name
+        fields = [f for f in lake.read(f"{name}_parts").schema.fields if f.name != "attempt" and (with_batch or f.name != "batch_id")]
+        sql = self._committed_sql(", ".join(f"p.`{f.name}`" for f in fields))
+        if lake.exists(f"{name}_merged"):
+            held = set(lake.read(f"{name}_merged").columns)
+            columns = ", ".join(f"`{f.name}`" if f.name in held else f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+            sql = f"SELECT {columns} FROM {lake.qualified(f'{name}_merged')} UNION ALL {sql}"
+        return sql
+
+    def _create_view(self) -> None:
+        description = self.descriptions.get(self.table_name, self.table_name).replace("'", "\\'")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.lake.qualified(self.table_name)} COMMENT '{description}' AS {self._all_rows_sql()}")
+
+    def compact_rows(self) -> None:
+        """Merge the small files of all batches so far into files of the session's advisory partition size.
+
+        The merged table keeps each row's batch number, and readers take only later
+        batches from the small files.  So the switch to a new merged table is
+        at once a switch away from the files it replaces: no reader misses a row or
+        sees one twice, and the stream can append at any time.  Replaced files stay
+        for readers already at work.
+        """
+        for part in ("parts", "commits"):
+            self.spark.sql(f"REFRESH TABLE {self.lake.qualified(f'{self.table_name}_{part}')}")
+        rows = self.spark.sql(self._all_rows_sql(with_batch=True)).hint("rebalance")
+        merged = f"{self.table_name}_merged"
+        if self.lake.exists(merged):
+            # Columns that came since the last merge must be known before the switch, or readers would miss them.
+            held = set(self.lake.read(merged).columns)
+            new = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields if f.name not in held)
+            if new:
+                self.spark.sql(f"ALTER TABLE {self.lake.qualified(merged)} ADD COLUMNS ({new})")
+                self._create_view()
+        self.lake.replace(rows, merged, f"Rows of {self.table_name} merged into larger files")
+        self._create_view()
 
     def _publish_gold(self) -> None:
         if not self.summaries or self.lake is None:
