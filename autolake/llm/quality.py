@@ -17,9 +17,10 @@ _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _CAPITALS = np.isin(np.arange(256), np.arange(65, 91))
 _MARKS = np.array([chr(i) in "!?;:\"'()[]{}=+/\\^~@_`,.-" for i in range(256)])
 
-#: Share of words or characters that marks a document as unusual, with the least
-#: distance from a group's typical documents that counts as unusual at all.
-MEASURES = {"symbol_share": 0.1, "capital_share": 0.15, "mark_share": 0.35, "repeat_share": 0.15, "dup_line_share": 0.25}
+#: Shares that mark a document as unusual: what they are shares of, and by how much one
+#: accidental occurrence adds to the count (a run of eight words that occurs twice: 16 words).
+MEASURES = {"symbol_share": ("n_words", 1), "capital_share": ("word_chars", 1), "mark_share": ("n_words", 1),
+            "repeat_share": ("n_words", 2 * REPEAT_WINDOW), "dup_line_share": ("n_lines", 1)}
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks", "n_lines"]
 
 
@@ -80,30 +81,36 @@ def _shares() -> dict[str, Column]:
             "dup_line_share": per("n_dup_lines", "n_lines")}
 
 
-def cutoffs(measured: DataFrame, reach: float = 3.0, least_docs: int = 30) -> DataFrame:
+def cutoffs(measured: DataFrame, reach: float = 7.0, least_docs: int = 30) -> DataFrame:
     """The largest usual value of every measure, for each language and source.
 
     Every task summarises its documents in small mergeable quantile sketches; merging
     them gives each group's quartiles without a sort or a shuffle of documents.  The
-    cutoff lies ``reach`` interquartile ranges above the upper quartile, and at least
-    the distance in ``MEASURES`` above the median.  Both are taken from the lower half, as
-    if values spread evenly around the median, so the cutoff holds until half of a group
-    is poor.  Groups of fewer than ``least_docs`` documents take the merged sketches of
+    cutoff lies ``reach`` interquartile ranges above the median.  The range is taken from the
+    lower half, as if values spread evenly, so the cutoff holds until half of a group is
+    poor.  Where most documents have the same value, as with symbols in prose, the range is what one
+    accidental occurrence adds in a document of the group's median length.  Large distances
+    shrink towards what is left up to a share of 1, so every rule can be broken.  Groups of fewer than ``least_docs`` documents take the merged sketches of
     all groups of their language.
     """
-    measures = list(MEASURES)
+    measures = [*MEASURES, *sorted({per for per, _ in MEASURES.values()})]
     sketches = measured.groupBy("lang", "source").agg(
-        F.count("*").alias("n_docs"), *[F.kll_sketch_agg_double(m).alias(m) for m in measures])
+        F.count("*").alias("n_docs"), *[F.kll_sketch_agg_double(F.col(m).cast("double")).alias(m) for m in measures])
     by_lang = sketches.groupBy(F.col("lang").alias("of_lang")).agg(
         *[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in measures])
     joined = sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")))
 
     def cutoff(name: str) -> Column:
-        sketch = F.when(F.col("n_docs") >= least_docs, F.col(name)).otherwise(F.col(f"all_{name}"))
-        lower, median = [F.kll_sketch_get_quantile_double(sketch, F.lit(x)) for x in (0.25, 0.5)]
-        return (median + F.greatest((1 + 2 * reach) * (median - lower), F.lit(MEASURES[name]))).alias(f"max_{name}")
+        def quantile(of: str, at: float) -> Column:
+            return F.kll_sketch_get_quantile_double(F.when(F.col("n_docs") >= least_docs, F.col(of)).otherwise(F.col(f"all_{of}")), F.lit(at))
 
-    return joined.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *[cutoff(m) for m in measures])
+        per, occurrence = MEASURES[name]
+        median = quantile(name, 0.5)
+        spread = F.greatest(2 * (median - quantile(name, 0.25)), occurrence / F.greatest(quantile(per, 0.5), F.lit(1.0)))
+        distance = reach * spread
+        return (median + F.greatest(1 - median, F.lit(0.0)) * distance / (1 + distance)).alias(f"max_{name}")
+
+    return joined.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *[cutoff(m) for m in MEASURES])
 
 
 def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

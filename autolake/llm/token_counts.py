@@ -18,22 +18,31 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def read_pieces(path: str) -> set[bytes]:
-    """The pieces of a byte-level vocabulary file, without marks for the end of a word and special tokens."""
+WORD_END = "</w>"
+
+
+def read_pieces(path: str) -> tuple[set[bytes], set[bytes]]:
+    """The pieces of a byte-level vocabulary file: those inside words, and those that end a word; special tokens are neither."""
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
     special = {t["content"] for t in content.get("added_tokens", [])}
     alphabet = byte_alphabet()
-    plain = (t.removesuffix("</w>") for t in content["model"]["vocab"] if t not in special)
-    return {bytes(alphabet[c] for c in t) for t in plain if t}
+    pieces = [t for t in content["model"]["vocab"] if t not in special and t != WORD_END]
+    spell = lambda t: bytes(alphabet[c] for c in t.removesuffix(WORD_END))
+    ends = {spell(t) for t in pieces if t.endswith(WORD_END)}
+    inside = {spell(t) for t in pieces if not t.endswith(WORD_END)}
+    return inside, ends or inside
 
 
-def build_trie(pieces: set[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The vocabulary as a trie: each node's parent, its last byte, and whether it is a whole piece.
+def build_trie(pieces: set[bytes], ends: set[bytes] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The vocabulary as a trie: each node's parent, its last byte, whether it is a whole piece, and the pieces it leaves at the end of a word.
 
-    Nodes are numbered by length, then by spelling, so a node's children stand together.
+    ``ends`` are the pieces that may end a word, while ``pieces`` then only stand inside words; without it
+    all pieces may do both.  Nodes are numbered by length, then by spelling, so a node's
+    children stand together.
     """
-    ordered = sorted(pieces)
+    ends = pieces if ends is None else ends
+    ordered = sorted(pieces | ends)
     longest = max(map(len, ordered), default=0)
     if longest > 255:
         raise ValueError("a piece is longer than 255 bytes")
@@ -43,10 +52,20 @@ def build_trie(pieces: set[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             if len(piece) >= size:
                 nodes.setdefault(piece[:size], len(nodes))
     parent = np.array([nodes[n[:-1]] if n else -1 for n in nodes], dtype=np.int32)
-    return parent, np.array([n[-1] if n else 0 for n in nodes], dtype=np.uint8), np.array([n in pieces for n in nodes])
+    left = {b"": 0}
+
+    def pieces_left(rest: bytes) -> int:
+        """Greedy pieces of what was read when a word ends: the last one must be able to end it."""
+        if rest not in left:
+            size = next((k for k in range(len(rest) - 1, 0, -1) if rest[:k] in pieces), 1)
+            left[rest] = 1 if rest in ends else 1 + pieces_left(rest[size:])
+        return left[rest]
+
+    return (parent, np.array([n[-1] if n else 0 for n in nodes], dtype=np.uint8), np.array([n in pieces for n in nodes]),
+            np.array([pieces_left(n) for n in nodes], dtype=np.int32))
 
 
-def link_steps(parent: np.ndarray, byte: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def link_steps(parent: np.ndarray, byte: np.ndarray, whole: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Work the failure links of a trie into tables, so that each byte costs one look-up.
 
     When no piece goes on with the next byte, the longest pieces of what was read are
@@ -57,13 +76,12 @@ def link_steps(parent: np.ndarray, byte: np.ndarray, whole: np.ndarray) -> tuple
     completed; the second, for each node, the pieces in what a word's end leaves there.
     """
     n = len(parent)
-    step, left = np.empty((n, 256), dtype=np.int32), np.zeros(n, dtype=np.int32)
+    step = np.empty((n, 256), dtype=np.int32)
     link = np.ones(n, dtype=np.int32)  # a whole piece leaves nothing: back to the start with one piece
     children = np.searchsorted(parent, np.arange(n + 1))
     for node in range(n):
         if node:
             step[node] = step[link[node] >> 8] + (link[node] & 255)
-            left[node] = left[link[node] >> 8] + (link[node] & 255)
         else:
             step[node] = 1
         own = slice(children[node], children[node + 1])
@@ -107,8 +125,8 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
     """Count the words and the greedy longest-match pieces of every whole text.
 
     Returns one row for each input row: ``id``, ``n_words`` and ``n_pieces``.  Pieces
-    never span white space.  Empty and missing texts have none.
+    never span white space, and only those marked for it end a word.  Empty and missing texts have none.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(build_trie(read_pieces(vocabulary_path)))
+    shared = docs.sparkSession.sparkContext.broadcast(build_trie(*read_pieces(vocabulary_path)))
     return rows.mapInArrow(_counter(shared), f"id {dict(rows.dtypes)['id']}, n_words long, n_pieces long")

@@ -139,7 +139,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = 12_000, id_col:
     known = labels.where("toxic is not null").select(F.col(id_col).alias("of_id"), F.col("toxic").cast("int").alias("label"))
     share = sample_docs / max(1, known.count())
     sample = F.broadcast(known.where(uniform("of_id") < share))  # about sample_docs rows at any size
-    rows = docs.join(sample, F.col(id_col) == F.col("of_id")).select(F.col(text_col).alias("text"), "label", uniform("of_id").alias("order"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = texts.join(sample, F.col("id") == F.col("of_id")).select("text", "label", uniform("of_id").alias("order"))
     collected = rows.orderBy("order").drop("order").mapInArrow(_features, "features binary, sizes binary, label int").toArrow()
     size = [np.frombuffer(x, np.int32) for x in collected["sizes"].to_pylist()]
     label = np.array(collected["label"].to_pylist())
