@@ -19,16 +19,21 @@ from autolake.llm.packing import pack_documents
 from autolake.llm.quality import apply_quality_rules
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """Each document as one value, so that its columns may have any names."""
+    return docs.select(F.struct("*").alias("row"))
+
+
 def _copies(docs: DataFrame, copies: DataFrame) -> DataFrame:
     """Each document as often as ``copies`` (id, copies) says."""
-    joined = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("id")))
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*[docs[c] for c in docs.columns])
+    joined = _rows(docs).join(copies, F.col("row.doc_id").eqNullSafe(F.col("id")))
+    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def _keep(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that a verdict keeps; rows that repeat an id share one verdict."""
     dropped = verdicts.groupBy("id").agg(F.max("kept").alias("kept")).where("not kept").select("id")
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("id")), "left_anti")
+    return _rows(docs).join(dropped, F.col("row.doc_id").eqNullSafe(F.col("id")), "left_anti").select("row.*")
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
