@@ -23,6 +23,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _FOLD = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_AT_ONCE = 300_000    # words that one task sums up before it hands them on
+_KEY = np.uint64((1 << 40) - 1)  # runs are counted by so much of their hash: two that share it only pass the filter sooner
 _PART_BITS = 32768          # bits of one value of bitmap_construct_agg
 
 
@@ -34,7 +35,7 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.nd
     for batch in batches:
         langs = np.array([names.setdefault(x, len(names)) for x in batch.column("lang").to_pylist()], dtype=np.int64)
         for t in texts_of(batch.column("text"), _BETWEEN_WORDS):
-            ends = np.concatenate([[0], np.cumsum(_PIECE_END[t.data])])[t.start] + t.text + pieces  # grows with every piece end and text
+            ends = np.searchsorted(np.flatnonzero(_PIECE_END[t.data]), t.start) + t.text + pieces  # grows with every piece end and text
             parts.append((t.hashes(fold_case=True) | np.uint64(1), langs[t.first + t.text], ends, (held, t)))
             held += len(t.start)
             pieces += len(t.data) + len(t) + 1
@@ -45,8 +46,8 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.nd
         yield list(names), *[np.concatenate([p[i] for p in parts]) for i in range(3)], [p[3] for p in parts]
 
 
-def _runs(names: list[str], word: np.ndarray, lang: np.ndarray, piece: np.ndarray, frequent: bytes, known: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For runs of one to four words from each place: a hash within the language, and whether the run can be frequent.
+def _runs(names: list[str], word: np.ndarray, lang: np.ndarray, piece: np.ndarray, frequent: bytes, known: int, longest: int = LONGEST) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For runs of one to ``longest`` words from each place: a hash within the language, and whether the run can be frequent.
 
     A run lies in one piece and both shorter runs in it can be frequent; runs of up to
     ``known`` words are also looked up in the bit set of frequent ones.
@@ -54,7 +55,7 @@ def _runs(names: list[str], word: np.ndarray, lang: np.ndarray, piece: np.ndarra
     bits = np.frombuffer(frequent, dtype=np.uint8)
     key, possible = mix(word ^ mix(_language_keys(names, lang))), np.ones(len(word), dtype=bool)
     runs = []
-    for size in range(1, LONGEST + 1):
+    for size in range(1, longest + 1):
         if size > 1:
             key = mix(key[:-1] * _FOLD + word[size - 1:])
             possible = possible[:-1] & possible[1:]
@@ -83,8 +84,8 @@ def _run_counter(frequent, known: int, sizes: tuple[int, ...]):
     """Count the runs of some sizes that can be frequent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for names, word, lang, piece, _ in _words(batches):
-            runs = _runs(names, word, lang, piece, frequent.value, known)
-            found, count = np.unique(np.concatenate([runs[i - 1][0][runs[i - 1][1]] for i in sizes]), return_counts=True)
+            runs = _runs(names, word, lang, piece, frequent.value, known, max(sizes))
+            found, count = np.unique(np.concatenate([runs[i - 1][0][runs[i - 1][1]] for i in sizes]) & _KEY, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(count.astype(np.int64))], names=["run", "n"])
     return run
 
