@@ -23,6 +23,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _FOLD = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_AT_ONCE = 300_000    # words that one task sums up before it hands them on
+_BYTES_AT_ONCE = 1 << 20    # texts split at once: well below that many words
 _KEY = np.uint64((1 << 40) - 1)  # runs are counted by so much of their hash: two that share it only pass the filter sooner
 _PART_BITS = 32768          # bits of one value of bitmap_construct_agg
 
@@ -34,7 +35,7 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.nd
     held = pieces = 0
     for batch in batches:
         langs = np.array([names.setdefault(x, len(names)) for x in batch.column("lang").to_pylist()], dtype=np.int64)
-        for t in texts_of(batch.column("text"), _BETWEEN_WORDS):
+        for t in texts_of(batch.column("text"), _BETWEEN_WORDS, _BYTES_AT_ONCE):
             ends = np.searchsorted(np.flatnonzero(_PIECE_END[t.data]), t.start) + t.text + pieces  # grows with every piece end and text
             parts.append((t.hashes(fold_case=True) | np.uint64(1), langs[t.first + t.text], ends, (held, t)))
             held += len(t.start)

@@ -81,8 +81,8 @@ class Texts:
         return mix(out)
 
 
-def texts_of(column: pa.Array, separator: np.ndarray = _SEPARATOR) -> Iterator[Texts]:
-    """Cut a string column into runs of texts of a few MB; missing texts are empty.
+def texts_of(column: pa.Array, separator: np.ndarray = _SEPARATOR, bytes_at_once: int = _BYTES_AT_ONCE) -> Iterator[Texts]:
+    """Cut a string column into runs of texts of about ``bytes_at_once``; missing texts are empty.
 
     ``separator`` says for each byte whether it lies between words.
     """
@@ -94,7 +94,7 @@ def texts_of(column: pa.Array, separator: np.ndarray = _SEPARATOR) -> Iterator[T
     data = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + _BYTES_AT_ONCE, side="right")) - 1)
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + bytes_at_once, side="right")) - 1)
         last = min(last, len(column))
         yield _split(first, data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first], separator)
         first = last
