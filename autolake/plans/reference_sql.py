@@ -319,3 +319,42 @@ SELECT {_RECORD}, source_file, landed_at, potenza_cv, prezzo_base_eur,
        CASE WHEN potenza_cv <= 100 THEN 'Lenta' WHEN potenza_cv <= 200 THEN 'Media' ELSE 'Veloce' END AS classe_potenza,
        spec_published_at
 FROM filled"""
+
+
+def _most_frequent(column: str) -> str:
+    return f"""(SELECT v FROM (SELECT r.id, regexp_replace({column}, '^ +| +$', '', 'g') AS v, COUNT(*) AS n FROM records r GROUP BY ALL) x
+   WHERE x.id = k.id AND v IS NOT NULL ORDER BY n DESC, v LIMIT 1) AS {column}"""
+
+
+def _lower_median(column: str) -> str:
+    return f"""CASE WHEN 2 * COUNT({column}) >= COUNT(*)
+        THEN (list_sort(list({column}) FILTER ({column} IS NOT NULL)))[(COUNT({column}) + 1) // 2] END AS {column}"""
+
+
+_FIGURES = ["consumo_misto_wltp_l100km", "consumo_elettrico_kwh100km", "autonomia_elettrica_km", "emissioni_co2_gkm",
+            "accelerazione_0_100_s", "autonomia_km", "velocita_max_kmh"]
+
+VEHICLE_CATALOGUE = f"""
+WITH records AS (SELECT DISTINCT {_RECORD} FROM vehicle_readings WHERE id IS NOT NULL),
+figures AS (SELECT id, {", ".join(map(_lower_median, _FIGURES))}, COUNT(*) AS n_records FROM records GROUP BY id),
+merged AS (SELECT k.*, {", ".join(map(_most_frequent, ["marca", "modello", "motorizzazione"]))} FROM figures k)
+SELECT id, marca, modello, motorizzazione, {", ".join(_FIGURES)}, {_POWERTRAIN} AS tipo_di_alimentazione, n_records FROM merged"""
+
+RECOVERED_READINGS = f"""
+WITH named AS (SELECT id, marca, modello FROM vehicle_readings UNION SELECT id, marca, modello FROM vehicle_specs),
+ids AS (SELECT marca, modello, any_value(id) AS found FROM named WHERE id IS NOT NULL GROUP BY marca, modello HAVING COUNT(DISTINCT id) = 1),
+brands AS (SELECT id, any_value(marca) AS found FROM vehicle_specs WHERE marca IS NOT NULL GROUP BY id HAVING COUNT(DISTINCT marca) = 1)
+SELECT r.* REPLACE (i.found AS id), 'id' AS repaired_field
+FROM (SELECT {_RECORD}, source_file, landed_at FROM vehicle_readings) r JOIN ids i ON r.marca = i.marca AND r.modello = i.modello WHERE r.id IS NULL
+UNION ALL
+SELECT r.* REPLACE (b.found AS marca), 'marca'
+FROM (SELECT {_RECORD}, source_file, landed_at FROM vehicle_readings) r JOIN brands b ON r.id = b.id WHERE r.marca IS NULL"""
+
+WEEKLY_EMISSIONS = f"""
+WITH dated AS (
+  SELECT *, {_POWERTRAIN} AS tipo_di_alimentazione,
+         CAST(date_trunc('week', CAST(array_to_string(string_split(source_file, '/')[-4:-2], '-') AS DATE)) AS DATE) AS week_start
+  FROM vehicle_readings)
+SELECT week_start, tipo_di_alimentazione, COUNT(*) AS n_readings, AVG(emissioni_co2_gkm) AS media_co2_gkm,
+       COUNT(*) FILTER (CAST(landed_at AS DATE) > week_start + 6) AS n_late
+FROM dated GROUP BY ALL"""

@@ -3,9 +3,9 @@
 Files are read whole (one row per file) so each line keeps its 1-based
 line number; lines are then split out, blank ones dropped, and each line is
 parsed as one JSON object with lenient number typing.  The same functions
-serve a batch scan and a file stream.  A landing file is expected to be a
-small batch of records; a single file must stay below Spark's 2 GB row
-limit.
+serve a batch scan and a file stream.  A file read whole must stay below
+Spark's 2 GB row limit; folders that may hold larger files go through
+``autolake.streaming.large_files``, which reads one file in several tasks.
 """
 
 from __future__ import annotations
@@ -64,6 +64,12 @@ def stream_landing(spark: SparkSession, landing: str, max_files_per_trigger: int
     return _file_columns(files, source_name)
 
 
+def record_keys(lines: DataFrame) -> DataFrame:
+    """Every top-level key of each line that is one JSON object: ``source_file``, ``landed_at``, ``field``."""
+    objs = lines.select("source_file", "landed_at", json_object("line").alias("_obj"))
+    return lines.sparkSession.sql("SELECT o.source_file, o.landed_at, e.key AS field FROM {objs} o, LATERAL variant_explode(o._obj) e", objs=objs)
+
+
 def split_lines(files: DataFrame, keep_blank: bool = False) -> DataFrame:
     """One row per line: source_file, line_no (1-based), landed_at, line.
 

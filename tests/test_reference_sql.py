@@ -5,6 +5,7 @@ import pytest
 from autolake.plans import events as EV
 from autolake.plans import jobs as J
 from autolake.plans import reference_sql as S
+from autolake.plans import vehicle_tables as T
 from tests.oracle import close, duckdb_rows, normalized
 
 # job, reference SQL, whether row order is part of the result
@@ -41,6 +42,8 @@ CASES = {
     "rejected_readings": (J.rejected_readings, S.REJECTED_READINGS, False),
     "near_spec_matches": (J.near_spec_matches, S.NEAR_SPEC_MATCHES, False),
     "late_spec_backfill": (J.late_spec_backfill, S.LATE_SPEC_BACKFILL, False),
+    "vehicle_catalogue": (T.vehicle_catalogue, S.VEHICLE_CATALOGUE, False),
+    "recovered_readings": (T.recovered_readings, S.RECOVERED_READINGS, False),
     "landing_file_profile": (J.landing_file_profile, S.LANDING_FILE_PROFILE, False),
 }
 
