@@ -10,29 +10,32 @@ from autolake.llm.frames import MembershipFilter, stored
 
 #: Where a line ends: at a line break, and after a punctuation mark, since passages are also pasted into running text.
 LINE_END = r"(?<=\n|[.!?,;:]\x20)"
-LEAST_CHUNK = 30      # bytes; shorter chunks are common phrases
-LEAST_PASSAGE = 150   # bytes; neighbouring chunks that are shorter together stay: single lines that many texts share
-CUT_MOST = 4          # a cut comes before all but one in so many lines
+LEAST_PASSAGE = 150   # bytes
+CUT_MOST = 8          # a cut comes before all but one in so many lines
 
 
-def _cuts(lines: Column) -> Column:
-    """Cut before most lines, chosen by a hash of the line that follows, and at both ends.
+def _cuts(hashes: Column) -> Column:
+    """Cut before most lines, and at both ends, chosen by a rolling hash over the hashes of two lines.
 
-    A cut depends only on the line after it, so a passage is cut at the same places
+    A cut depends only on the two lines after it, so a passage is cut at the same places
     wherever it stands.  Chunks span two gaps between cuts: each has at least two lines
     and overlaps the next one.
     """
-    cuts = F.filter(F.transform(lines, lambda x, i: F.when((i == 0) | (F.pmod(F.xxhash64(x), F.lit(CUT_MOST)) != 0), i)), lambda i: i.isNotNull())
-    return F.concat(cuts, F.array(F.size(lines)))
+    def rolling(h: Column, i: Column) -> Column:
+        return h.bitwiseXOR(F.shiftleft(F.coalesce(F.get(hashes, i + 1), F.lit(0)), 1))
 
+    cuts = F.filter(F.transform(hashes, lambda h, i: F.when((i == 0) | (F.pmod(rolling(h, i), F.lit(CUT_MOST)) != 0), i)), lambda i: i.isNotNull())
+    return F.concat(cuts, F.array(F.size(hashes)))
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_passage: int = LEAST_PASSAGE) -> DataFrame:
     """Remove every chunk of two or more lines that an earlier place already holds.
 
     Lines end at line breaks and after punctuation marks.  Chunks are counted by hash
     first.  Only chunks whose hash occurs again are compared by their bytes; of equal
     ones the first stays, by id and then by place, so every removed line is still there
-    at an earlier place.  Passages of fewer than ``LEAST_PASSAGE`` bytes always stay.
+    at an earlier place.  Neighbouring chunks that come to fewer than ``least_passage`` bytes
+    stay, since many texts share single lines; 0 removes every repeated chunk.
 
     Returns all input columns with the remaining text, and ``removed_lines``, which
     replaces a column of that name.  Missing texts stay missing.  Rows that repeat an id
@@ -41,16 +44,19 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     text = F.col(text_col)
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
     lines = F.split("text", LINE_END, -1)
-    cut = rows.where(F.octet_length("text") >= LEAST_PASSAGE).select("id", "text_hash", lines.alias("lines")).withColumn("cuts", _cuts(F.col("lines")))
+    cut = rows.where(F.octet_length("text") >= least_passage).select("id", "text_hash", lines.alias("lines"))
+    cut = cut.withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x))).withColumn("cuts", _cuts(F.col("hashes")))
     ends = F.slice("cuts", F.lit(3), F.size("cuts"))
     chunks = F.filter(F.zip_with("cuts", ends, lambda a, b: F.struct(a.alias("first"), b.alias("end"))), lambda c: c["end"].isNotNull())
+
+    def part(of: str, c: Column) -> Column:
+        return F.slice(of, c["first"] + 1, c["end"] - c["first"])
+
+    repeated = cut.select(F.explode(F.transform(chunks, lambda c: F.xxhash64(part("hashes", c)))).alias("hash")).groupBy("hash").count().where("count > 1")
     passages = F.transform(chunks, lambda c: F.struct(
-        c["first"].alias("first"), c["end"].alias("end"), F.array_join(F.slice("lines", c["first"] + 1, c["end"] - c["first"]), "").alias("passage")))
+        c["first"].alias("first"), c["end"].alias("end"), F.xxhash64(part("hashes", c)).alias("hash"), F.array_join(part("lines", c), "").alias("passage")))
     cut = cut.select("id", "text_hash", F.inline(passages))
-    cut = cut.where(F.octet_length("passage") >= LEAST_CHUNK)
-
-    repeated = cut.groupBy(F.xxhash64("passage").alias("hash")).count().where("count > 1")
-    likely = MembershipFilter(repeated, ["hash"]).mark(cut, [F.xxhash64("passage")], "again").where("again").drop("again")
+    likely = MembershipFilter(repeated, ["hash"]).mark(cut, [F.col("hash")], "again").where("again").drop("again", "hash")
     likely = stored(likely, "passages")
     place = F.struct("id", "text_hash", "first", "end")
     origin = likely.groupBy(F.col("passage").alias("same")).agg(F.min(place).alias("origin"), F.count("*").alias("places")).where("places > 1")
@@ -69,7 +75,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     marked = MembershipFilter(later, ["of_id", "of_hash"]).mark(rows, [F.col("id"), F.col("text_hash")], "changed")
     changed = marked.where("changed").join(later, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")), "left")
     changed = changed.select("row", "text", "removed", lines.alias("lines"))
-    long = F.filter("removed", lambda c: F.octet_length(F.array_join(F.slice("lines", c["first"] + 1, c["end"] - c["first"]), "")) >= LEAST_PASSAGE)
+    long = F.filter("removed", lambda c: F.octet_length(F.array_join(F.slice("lines", c["first"] + 1, c["end"] - c["first"]), "")) >= least_passage)
     changed = changed.withColumn("gone", F.flatten(F.transform(long, lambda c: F.sequence(c["first"], c["end"] - 1))))
     changed = changed.withColumn("left", F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone"))
     remaining = F.array_join(F.transform("left", lambda i: F.get("lines", i)), "")
