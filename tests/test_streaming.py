@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from autolake.operators.summary import summarize
 from autolake.plans import vehicles as V
 from autolake.plans.pipeline import CORE_FIELDS
+from autolake.sources.landing import pack_files, read_landing
 from autolake.sources.schema_store import SchemaStore
 from autolake.streaming.ingest import IngestPaths, read_bronze, run_ingest, start_ingest
 from autolake.streaming.stage import MicroBatchStage
@@ -70,6 +71,18 @@ def test_run_total_sums_every_batch(spark, paths):
     assert (run.n_rows, run.n_batches) == (6, 3)
 
 
+def test_packed_files_give_the_same_bronze(spark, paths, scratch):
+    for i in range(4):
+        _write(paths.landing, f"2026/03/0{i + 1}/f{i}.json", [_rec(10 * i), "", _rec(10 * i + 1) + "\r"], trailing_newline=i % 2 == 0)
+    packed = IngestPaths(f"{scratch}/packs", f"{scratch}/bronze_2", f"{scratch}/ck_2", f"{scratch}/schema_2", packed=True)
+    pack_files(read_landing(spark, paths.landing).coalesce(1), packed.landing)
+    assert len(read_landing(spark, packed.landing, packed=True).inputFiles()) == 1
+    assert run_ingest(spark, paths, CORE_FIELDS).n_rows == run_ingest(spark, packed, CORE_FIELDS).n_rows == 8
+    assert run_ingest(spark, packed, CORE_FIELDS).n_rows == 0
+    plain, other = (sorted(map(str, read_bronze(spark, p).drop("ingest_run").collect())) for p in (paths, packed))
+    assert plain == other
+
+
 class StopsBeforeCommit(MicroBatchStage):
     def _commit(self, batch_id, attempt, totals):
         if batch_id == 1:
