@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from autolake.sources.landing import ANY_AGE, SourceName
+from autolake.sources.landing import ANY_AGE, PACKED, SourceName, split_lines
 from autolake.streaming.ingest import RUN, last_run, new_run_id
 
 LINES = f"source_file string, landed_at timestamp, part bigint, place bigint, line string, {RUN} string"
@@ -44,8 +44,11 @@ def places(runs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
 
 
 def land_lines(spark: SparkSession, landing: str, folder: str, checkpoint: str, max_bytes_per_trigger: int = 10 << 30,
-               source_name: SourceName | None = None) -> str:
-    """Store the lines of all landing files not read before under ``folder``; returns the run's id."""
+               source_name: SourceName | None = None, packs: str | None = None) -> str:
+    """Store the lines of all landing files not read before under ``folder``; returns the run's id.
+
+    ``packs`` names a folder that holds small files in packs, read together with the files of ``landing``.
+    """
     run = new_run_id()
     files = (spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
              .option("maxBytesPerTrigger", str(max_bytes_per_trigger)).option("maxFileAge", ANY_AGE).load(landing))
@@ -54,6 +57,10 @@ def land_lines(spark: SparkSession, landing: str, folder: str, checkpoint: str,
     place = F.pandas_udf(places, "bigint").asNondeterministic()
     lines = files.select((source_name(path) if source_name else path).alias("source_file"), F.col("_metadata.file_modification_time").alias("landed_at"),
                          part.alias("part"), place(F.xxhash64(path), part).alias("place"), F.regexp_replace("value", "\r$", "").alias("line"), F.lit(run).alias(RUN))
+    if packs:
+        small = (spark.readStream.schema(PACKED).option("maxBytesPerTrigger", str(max_bytes_per_trigger)).option("maxFileAge", ANY_AGE).parquet(packs))
+        lines = lines.unionByName(split_lines(small, keep_blank=True).select(
+            "source_file", "landed_at", F.lit(0).cast("bigint").alias("part"), F.col("line_no").cast("bigint").alias("place"), "line", F.lit(run).alias(RUN)))
     (lines.writeStream.format("parquet").partitionBy(RUN).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start(folder).awaitTermination())
     _count_parts(spark, folder, run)

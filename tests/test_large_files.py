@@ -11,6 +11,7 @@ from autolake.plans import vehicles as V
 from autolake.plans.vehicle_tables import REPAIRED_FIELD, add_repaired, follow_weeks, repair_readings
 from autolake.plans.jobs import publish_refresh
 from autolake.sources.lake import Lake
+from autolake.sources.landing import PACKED, pack_files
 from autolake.streaming.fields import field_log, follow_fields
 from autolake.streaming.ingest import IngestPaths, read_bronze, run_ingest, start_ingest
 from autolake.streaming.large_files import land_lines, places, stream_lines
@@ -107,3 +108,14 @@ def test_repaired_readings_join_silver_once(spark, scratch):
     for _ in range(2):
         add_repaired(lake, repaired, sheet)
         assert lake.read(V.SILVER).count() == 3
+
+
+def test_packed_small_files_join_large_ones(spark, scratch):
+    folder = scratch.replace("file:", "")
+    paths = paths_in(folder)
+    write(f"{paths.landing}/large.json", [f"line {i}" for i in range(50)])
+    pack_files(spark.createDataFrame([(f"small{i}.json", datetime(2026, 3, 1), "first\n\nthird\n") for i in range(3)], PACKED), f"{folder}/packs")
+    land_lines(spark, paths.landing, f"{folder}/lines", f"{folder}/lines_checkpoint", source_name=lambda path: F.regexp_extract(path, "[^/]+$", 0), packs=f"{folder}/packs")
+    run_ingest(spark, paths, {}, lines=stream_lines(spark, f"{folder}/lines"))
+    rows = sorted((r["source_file"], r["line_no"], r["raw_line"]) for r in read_bronze(spark, paths).collect())
+    assert rows == sorted([("large.json", i + 1, f"line {i}") for i in range(50)] + [(f"small{i}.json", n, x) for i in range(3) for n, x in ((1, "first"), (3, "third"))])
