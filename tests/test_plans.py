@@ -33,6 +33,13 @@ def test_small_sheet_is_broadcast_large_is_not(spark, data_dir):
     assert "SortMergeJoin" in _plan(lookup(facts.repartition(2), big, ["k"], ["v"]))
 
 
+def test_sheet_is_never_collected_for_micro_batches_or_versions(spark, data_dir, scratch):
+    tables = f"{data_dir}/sf0.001"
+    stage = J.vehicle_stage(spark, tables, f"{scratch}/silver")
+    assert "BroadcastExchange" not in _plan(stage.check(J.readings(spark, tables)))
+    assert not [x for x in _plan(J.enrich_as_of_landing(spark, tables)).splitlines() if "BroadcastHashJoin" in x and "LeftOuter" in x]
+
+
 def test_aggregations_are_partial_before_shuffle(spark, data_dir):
     plan = _plan(J.brand_powertrain_report(spark, f"{data_dir}/sf0.001"))
     assert "partial_avg" in plan or "partial_count" in plan
