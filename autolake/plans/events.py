@@ -38,7 +38,7 @@ def silver_events(events: DataFrame, customers: DataFrame, matched_flag: bool =
 def event_stage(spark: SparkSession, customer_path: str, root: str) -> tuple[MicroBatchStage, Lake]:
     """The event enrichment stage; the customer table is reopened for every micro-batch."""
     def check(batch: DataFrame) -> DataFrame:
-        return check_events(batch, spark.read.parquet(customer_path))
+        return check_events(batch, spark.read.parquet(customer_path).hint("merge"))  # never collected for a micro-batch
 
     lake = Lake(spark, f"{root}/lake", database=root.rsplit("/", 1)[-1].replace("-", "_"))
     stage = MicroBatchStage(spark, f"{root}/silver_events", check, EVENT_RULES, "ingested_at", lake=lake,
