@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from autolake.operators.quality import Rule
-from autolake.plans.jobs import current_state_table, first_copies
+from autolake.plans.jobs import current_state_table, first_copies, vehicle_records
 from autolake.sources.lake import Lake
 from autolake.streaming.keyed import KeyedTable
 from autolake.streaming.stage import MicroBatchStage
@@ -72,3 +72,13 @@ def test_merging_files_keeps_all_rows_and_the_stream_goes_on(spark, scratch):
             assert merged.count() == len(rows) and len(merged.inputFiles()) < small
         assert sorted(r.id for r in stage.rows().collect()) == list(range(number * 10 + 10))
     assert stage.rows().where("extra = 1").count() == 20 and stage.rows().where("ingested_at is null").count() == 0
+
+
+def test_lines_are_parsed_once(spark):
+    """The filter on the vehicle's id works on the parsed field; in its place before the parsing it would parse each line again."""
+    lines = spark.range(3).selectExpr("'f' AS source_file", "int(id) AS line_no", "current_timestamp() AS landed_at",
+                                      """if(id = 1, '{"marca": "A"}', concat('{"id": ', id, '}')) AS line""")
+    records = vehicle_records(lines)
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if "Filter" in step and "variant_get" in step]
+    assert sorted(r.id for r in records.collect()) == [0, 2]
