@@ -24,8 +24,8 @@ _LOWER[65:91] += 32
 _FOLD = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_AT_ONCE = 300_000    # words that one task sums up before it hands them on
 _BYTES_AT_ONCE = 1 << 20    # texts split at once: well below that many words
-_KEY = np.uint64((1 << 40) - 1)  # runs are counted by so much of their hash: two that share it only pass the filter sooner
-_PART_BITS = 32768          # bits of one value of bitmap_construct_agg
+_PART_SIZE = 15             # runs are counted in parts, each for 2^15 bits of the bit set
+_REST = 32 - _PART_SIZE     # more bits of the hash to tell runs apart: two that share them only pass the filter sooner
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray, np.ndarray, list[tuple[int, Texts]]]]:
@@ -81,13 +81,38 @@ def hash_text(text: str) -> int:
     return value
 
 
-def _run_counter(frequent, known: int, sizes: tuple[int, ...]):
-    """Count the runs of some sizes that can be frequent."""
+def _run_counter(frequent, known: int, sizes: tuple[int, ...], least: int):
+    """Count the runs of some sizes that can be frequent, with one row for all runs of a part of the bit set.
+
+    A row a run would cost Spark far more than counting does.  ``runs`` holds 32 bits of each hash
+    and ``counts`` how often it occurs, up to ``least``; both are arrays of 32-bit numbers.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slot_size = (8 * len(frequent.value)).bit_length() - 1
         for names, word, lang, piece, _ in _words(batches):
             runs = _runs(names, word, lang, piece, frequent.value, known, max(sizes))
-            found, count = np.unique(np.concatenate([runs[i - 1][0][runs[i - 1][1]] for i in sizes]) & _KEY, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(count.astype(np.int64))], names=["run", "n"])
+            key = np.concatenate([runs[i - 1][0][runs[i - 1][1]] for i in sizes])
+            slot, rest = key & np.uint64((1 << slot_size) - 1), key >> np.uint64(slot_size) & np.uint64((1 << _REST) - 1)
+            found, count = np.unique(slot << np.uint64(_REST) | rest, return_counts=True)
+            part = (found >> np.uint64(32)).astype(np.int32)
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
+            offsets = pa.array(np.append(starts, len(found)) * 4, pa.int32()).buffers()[1]
+            values = [found.astype(np.uint32), np.minimum(count, least).astype(np.uint32)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part[starts]), *[pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(v)]) for v in values]], names=["part", "runs", "counts"])
+    return run
+
+
+def _frequent_part(least: int):
+    """The bits of one part that belong to runs with ``least`` occurrences over all rows."""
+    def run(rows: pa.Table) -> pa.Table:
+        runs, counts = [np.frombuffer(b"".join(rows.column(c).to_pylist()), dtype=np.uint32) for c in ("runs", "counts")]
+        order = np.argsort(runs)
+        runs, counts = runs[order], counts[order].astype(np.int64)
+        starts = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
+        bits = np.zeros(1 << _PART_SIZE, dtype=bool)
+        bits[runs[starts[np.add.reduceat(counts, starts) >= least]] >> np.uint32(_REST)] = True
+        return pa.table({"part": rows.column("part").slice(0, 1), "bitmap": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
     return run
 
 
@@ -137,12 +162,10 @@ def _frequent_runs(rows: DataFrame, least: int, bits: int) -> bytes:
     found = bytes(bits // 8)
     for known, sizes in ((0, (1, 2)), (2, (3,))):
         frequent = rows.sparkSession.sparkContext.broadcast(found)
-        counts = rows.mapInArrow(_run_counter(frequent, known, sizes), "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        slot = F.col("run").bitwiseAND(F.lit(bits - 1))  # the low bits of the hash, as its remainder
-        parts = counts.groupBy(F.shiftright(slot, 15).cast("int").alias("part")).agg(F.bitmap_construct_agg(slot % _PART_BITS).alias("bitmap")).collect()
-        now = np.frombuffer(found, dtype=np.uint8).copy()
-        for part in parts:
-            now[part["part"] * (_PART_BITS // 8):(part["part"] + 1) * (_PART_BITS // 8)] |= np.frombuffer(part["bitmap"], dtype=np.uint8)
+        counts = rows.mapInArrow(_run_counter(frequent, known, sizes, least), "part int, runs binary, counts binary")
+        now = np.frombuffer(found, dtype=np.uint8).copy().reshape(-1, (1 << _PART_SIZE) // 8)
+        for part in counts.groupBy("part").applyInArrow(_frequent_part(least), "part int, bitmap binary").collect():
+            now[part["part"]] |= np.frombuffer(part["bitmap"], dtype=np.uint8)
         found = now.tobytes()
     return found
 
@@ -172,7 +195,7 @@ def mine_phrases(docs: DataFrame, least_count: int = 30, most: int = 2000, redun
     runs of three; a shorter phrase occurs as often as all that starts with it, sequences
     cut short by the end of a piece included.  Sequences are also cut before a run of up to three words
     with fewer than ``least_count`` occurrences, since no phrase contains one; runs are
-    looked up in a bit set of ``filter_bits`` (a power of two) bits, and an overfull one only cuts less.
+    looked up in a bit set of ``filter_bits`` (a power of two, at least 2^15) bits, and an overfull one only cuts less.
 
     A phrase of ``a`` occurrences whose parts occur ``l`` and ``r`` times scores
     2,000,000 a / (l + r), rounded down, at its weakest cut.  Phrases that make up a

@@ -4,10 +4,12 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
-from autolake.llm.phrases import mine_phrases
+from autolake.llm.phrases import _frequent_part, _run_counter, mine_phrases
 
 
 def plain_phrases(docs, least, most):
@@ -63,3 +65,14 @@ def test_sequences_of_one_passage_share_its_number(spark):
     docs = spark.createDataFrame([("en", f"x{i} {passage} y{i}") for i in range(40)], "lang string, text string")
     rows = mine_phrases(docs).collect()
     assert len(rows) == 9 and len({r.passage for r in rows}) == 1 and {r.passage_words for r in rows} == {12}
+
+
+def test_runs_are_counted_with_one_row_a_part():
+    """The rows that Spark deals do not grow with the number of different runs."""
+    count = _run_counter(SimpleNamespace(value=bytes(1 << 12)), 0, (1, 2), 3)
+    text = " ".join(f"w{i}" for i in range(5000)) + ". again. again. again"
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [text]})
+    rows = pa.Table.from_batches(count(iter([batch])))
+    assert len(rows) == 1 and len(rows["runs"][0].as_py()) == 4 * (5000 + 4999 + 1)
+    found = _frequent_part(3)(rows)["bitmap"][0].as_py()
+    assert sum(byte.bit_count() for byte in found) == 1
