@@ -83,6 +83,15 @@ def test_packed_files_give_the_same_bronze(spark, paths, scratch):
     assert plain == other
 
 
+def test_without_a_limit_one_batch_takes_every_pack(spark, paths, scratch):
+    _write(paths.landing, "a.json", [_rec(1), _rec(2)])
+    packed = IngestPaths(f"{scratch}/packs", f"{scratch}/bronze_2", f"{scratch}/ck_2", f"{scratch}/schema_2", packed=True)
+    for _ in range(3):
+        pack_files(read_landing(spark, paths.landing).coalesce(1), packed.landing)
+    done = run_ingest(spark, packed, CORE_FIELDS, max_files_per_trigger=None)
+    assert (done.n_rows, done.n_batches) == (6, 1)
+
+
 class StopsBeforeCommit(MicroBatchStage):
     def _commit(self, batch_id, attempt, totals):
         if batch_id == 1:
