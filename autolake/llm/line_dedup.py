@@ -9,11 +9,21 @@ from pyspark.sql.window import Window
 from autolake.llm.frames import MembershipFilter, stored
 
 #: Where a line ends: at a line break, and after a punctuation mark, since passages are also pasted into running text.
-LINE_END = r"(?<=\n|[.!?,;:]\x20)"
+LINE_END = r"\n|[.!?,;:]\x20"
+#: One line with its end; a text that closes with a line end has an empty line after it.
+LINE = rf"(?:[^\n.!?,;:]++|[.!?,;:](?!\x20))++(?:{LINE_END})?|{LINE_END}|(?<={LINE_END})\z"
 LEAST_PASSAGE = 150   # bytes
 CUT_MOST = 8          # a cut comes before all but one in so many lines
 
 
+def split_lines(text: Column | str) -> Column:
+    """The lines of a text, each with its end, so that joined they give the text again.
+
+    Taking lines whole lets the search pass over plain characters at once; a split would test every place for a line end.
+    """
+    return F.regexp_extract_all(text, F.lit(LINE), F.lit(0))
+
+
 def _cuts(hashes: Column) -> Column:
     """Cut before most lines, and at both ends, chosen by a rolling hash over the hashes of two lines.
 
@@ -43,7 +53,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     text = F.col(text_col)
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
-    lines = F.split("text", LINE_END, -1)
+    lines = split_lines("text")
     cut = rows.where(F.octet_length("text") >= least_passage).select("id", "text_hash", lines.alias("lines"))
     cut = cut.withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x))).withColumn("cuts", _cuts(F.col("hashes")))
     ends = F.slice("cuts", F.lit(3), F.size("cuts"))

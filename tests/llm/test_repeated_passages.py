@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from autolake.llm.jobs import documents_without_repeated_passages
-from autolake.llm.line_dedup import remove_repeated_passages
+from autolake.llm.line_dedup import remove_repeated_passages, split_lines
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -37,3 +37,10 @@ def test_least_passage_is_a_parameter(spark):
     assert all(r.removed_lines == 0 for r in remove_repeated_passages(docs).collect())
     left = {r.doc_id: r.text for r in remove_repeated_passages(docs, least_passage=0).collect()}
     assert left[0] == texts[0] and left[2] is None and left[3] == "" and len(left[1]) < len(texts[1]) and left[1].startswith("other words.\n")
+
+
+def test_lines_keep_their_ends_and_every_character(spark):
+    texts = ["a. b", "a. ", "a.b, c;\n\n d: ", "\n", "...  x", "no end", ". ", "è\U0001f600! \r\n?", "3.5, 4:5", "a.b" * 20_000 + "! z"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", split_lines("text").alias("lines")).collect()
+    for r in rows:
+        assert r.lines == re.split(r"(?<=\n)|(?<=[.!?,;:]\x20)", r.text)
