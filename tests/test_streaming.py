@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from autolake.operators.summary import summarize
 from autolake.plans import vehicles as V
 from autolake.plans.pipeline import CORE_FIELDS
-from autolake.sources.landing import pack_files, read_landing
+from autolake.sources.landing import pack_files, read_landing, stream_landing
 from autolake.sources.schema_store import SchemaStore
 from autolake.streaming.ingest import IngestPaths, read_bronze, run_ingest, start_ingest
 from autolake.streaming.stage import MicroBatchStage
@@ -92,6 +92,15 @@ def test_without_a_limit_one_batch_takes_every_pack(spark, paths, scratch):
     assert (done.n_rows, done.n_batches) == (6, 1)
 
 
+def test_a_micro_batch_of_packs_keeps_several_tasks_busy(spark, scratch):
+    files = spark.range(0, 1000, 1, 1).selectExpr("concat(id, '.json') AS source_file", "current_timestamp() AS landed_at", "'{}' AS value")
+    pack_files(files, f"{scratch}/packs")
+    seen = []
+    (stream_landing(spark, f"{scratch}/packs", 1000, packed=True).writeStream.option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True)
+     .foreachBatch(lambda batch, _: seen.append((batch.count(), batch.rdd.getNumPartitions()))).start().awaitTermination())
+    assert seen == [(1000, 4)]
+
+
 class StopsBeforeCommit(MicroBatchStage):
     def _commit(self, batch_id, attempt, totals):
         if batch_id == 1:
