@@ -121,11 +121,9 @@ class MicroBatchStage:
             return self.spark.createDataFrame([], "batch_id int, attempt string")
         return log.groupBy("batch_id").agg(F.min_by("attempt", "committed_at").alias("attempt"))
 
-    def _committed(self, kind: str, after_batch: int | None = None, merge_schema: bool = False) -> DataFrame:
+    def _committed(self, kind: str, merge_schema: bool = False) -> DataFrame:
         reader = self.spark.read.option("mergeSchema", "true") if merge_schema else self.spark.read
         data = reader.parquet(f"{self.root}/{kind}")
-        if after_batch is not None:
-            data = data.where(F.col("batch_id") > after_batch)
         keep = [c for c in data.columns if c not in ("batch_id", "attempt")]
         return data.join(self.commits(), ["batch_id", "attempt"], "left_semi").select(*keep)
 
@@ -165,10 +163,12 @@ class MicroBatchStage:
     def _partials(self, name: str) -> DataFrame:
         """Partial sums covering every committed batch: the newest compaction plus later batches."""
         mark = self._latest_compaction(name)
-        if mark is None:
-            return self._committed(f"partials/{name}")
-        newer = self._committed(f"partials/{name}", after_batch=mark["upto"])
-        return self.spark.read.parquet(mark["path"]).unionByName(newer)
+        upto = -1 if mark is None else mark["upto"]
+        # Compaction keeps these batches few.  Naming their attempts reads only their folders and needs no join,
+        # for which every gold table would broadcast the commit records again after every batch.
+        attempts = [r["attempt"] for r in self.commits().where(F.col("batch_id") > upto).collect()]
+        data = self.spark.read.parquet(f"{self.root}/partials/{name}").where(F.col("attempt").isin(attempts)).drop("batch_id", "attempt")
+        return data if mark is None else self.spark.read.parquet(mark["path"]).unionByName(data)
 
     def _compact(self, name: str, batch_id: int) -> None:
         """Sum the partials of batches up to ``batch_id`` into one part; a marker written last publishes it."""

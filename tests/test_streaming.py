@@ -169,6 +169,7 @@ def test_stage_gold_equals_batch_report(spark, scratch):
     assert [tuple(r) for r in lake.read(V.GOLD_BRAND).collect()] == [tuple(r) for r in batch]
     assert lake.read(V.SILVER).count() == stage.rows().count() == 22
     assert stage._latest_compaction(V.GOLD_BRAND)["upto"] == 1
+    assert "Join" not in stage.gold(V.GOLD_BRAND)._jdf.queryExecution().executedPlan().toString()
     assert lake.description(V.SILVER) == V.DESCRIPTIONS[V.SILVER]
 
 
