@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from autolake.operators.layout import deal
 from autolake.operators.quality import keep_valid
 from autolake.plans import vehicles as V
 from autolake.plans.jobs import _lake, publish_refresh, readings, specs
@@ -26,7 +27,7 @@ def consolidate(rows: DataFrame) -> DataFrame:
     are lower medians, or null where more than half of the records lack them.  Both
     are aggregates of value counts that merge, so a vehicle with most records is summed up in every task.
     """
-    records = rows.where("id IS NOT NULL").select(*V.RECORD_COLUMNS).distinct()
+    records = deal(rows.where("id IS NOT NULL"), V.RECORD_COLUMNS).distinct()
     texts = [F.expr(f"mode() WITHIN GROUP (ORDER BY trim(BOTH ' ' FROM {c}))").alias(c) for c in ("marca", "modello", "motorizzazione")]
     figures = [F.expr(f"CASE WHEN 2 * count({c}) >= count(*) THEN percentile_disc(0.5) WITHIN GROUP (ORDER BY {c}) END").alias(c) for c in FIGURES]
     merged = records.groupBy("id").agg(*texts, *figures, F.count("*").alias("n_records"))

@@ -2,6 +2,7 @@
 
 from autolake.operators.enrich import lookup
 from autolake.plans import jobs as J
+from autolake.plans.vehicle_tables import consolidate
 
 
 def _plan(df) -> str:
@@ -45,3 +46,9 @@ def test_aggregations_are_partial_before_shuffle(spark, data_dir):
     assert "partial_avg" in plan or "partial_count" in plan
     stats = _plan(J.duplicate_readings_audit(spark, f"{data_dir}/sf0.001"))
     assert "partial_count" in stats or "partial_sum" in stats
+
+
+def test_catalogue_sums_up_small_parts_of_the_readings(spark, data_dir):
+    plan = _plan(consolidate(J.readings(spark, f"{data_dir}/sf0.001"))).splitlines()
+    scan, first_sum = (max(i for i, x in enumerate(plan) if word in x) for word in ("FileScan", "HashAggregate"))
+    assert any("Exchange hashpartitioning(_deal" in x for x in plan[first_sum:scan])
